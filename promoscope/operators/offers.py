@@ -250,3 +250,29 @@ def peak_day(daily: DataFrame, series: str) -> DataFrame:
     w = Window.partitionBy(series).orderBy(F.desc("completions"), F.asc("day"))
     return daily.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1) \
         .select(series, F.col("day").alias("peak_day"), "completions")
+
+
+def best_by_metric(parts: list[tuple[str, DataFrame, str, str | None, list[str]]]) -> DataFrame:
+    """Arg-max per (report, metric) over several reports.
+
+    ``parts`` holds (report, frame, label column, numeric order column or
+    None for alphabetical, metrics). NULL values are skipped; ties go to the
+    smallest group in natural order."""
+    longs = []
+    for report, df, label, order, metrics in parts:
+        ordinal = F.col(order).cast("double") if order else F.lit(None).cast("double")
+        longs.append(df.select(F.lit(report).alias("report"), F.col(label).cast("string").alias("best_label"),
+                               ordinal.alias("_ord"), *[F.col(m).cast("double").alias(m) for m in metrics])
+                     .unpivot(["report", "best_label", "_ord"], metrics, "metric", "best_value"))
+    allp = longs[0]
+    for p in longs[1:]:
+        allp = allp.unionByName(p)
+    w = Window.partitionBy("report", "metric").orderBy(F.desc("best_value"), F.asc("_ord"), F.asc("best_label"))
+    return allp.filter(F.col("best_value").isNotNull()).withColumn("_rn", F.row_number().over(w)) \
+        .filter(F.col("_rn") == 1).select("report", "metric", "best_label", "best_value")
+
+
+def fastest(report: DataFrame, label: str, metric: str, order: str) -> DataFrame:
+    """The group with the smallest non-NULL ``metric``; ties to the smaller ``order``."""
+    return report.filter(F.col(metric).isNotNull()).orderBy(F.asc(metric), F.asc(order)).limit(1) \
+        .select(label, metric)

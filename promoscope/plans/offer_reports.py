@@ -101,3 +101,25 @@ def peak_completion_day(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.lit("difficulty").alias("series_type"),
                 F.col("difficulty").cast("string").alias("series"), "peak_day", "completions")
     return by_type.unionByName(by_diff)
+
+
+def best_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best group per offer report and metric."""
+    rates = ["view_rate", "completion_rate", "success_rate"]
+    return O.best_by_metric([
+        ("type", funnel_by_type(spark, data_dir), "offer_type", None, rates),
+        ("difficulty", funnel_by_difficulty(spark, data_dir), "spend_level", "difficulty", rates),
+        ("difficulty", roi_by_difficulty(spark, data_dir), "spend_level", "difficulty",
+         ["roi", "num_completions", "total_reward"]),
+        ("reward", funnel_by_reward(spark, data_dir), "reward_level", "reward",
+         ["completion_rate", "success_rate"]),
+        ("reward", roi_by_reward(spark, data_dir), "reward_level", "reward", ["roi"]),
+        ("duration", funnel_by_duration(spark, data_dir), "duration_label", "duration",
+         ["completion_rate", "success_rate"]),
+        ("channel", funnel_by_channel(spark, data_dir), "channel", None, ["view_rate", "completion_rate"]),
+    ])
+
+
+def fastest_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The duration whose completions come soonest after first receipt."""
+    return O.fastest(funnel_by_duration(spark, data_dir), "duration_label", "avg_days_to_complete", "duration")
