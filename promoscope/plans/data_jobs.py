@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promoscope.config import ensure_checkpoint_dir
 from promoscope.functions.metrics import EVENT_KINDS, OFFER_EVENTS, TRANSACTION
 from promoscope.operators import approx as A
 from promoscope.operators import demographics as D
@@ -234,6 +235,10 @@ def elbow_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.elbow_sweep(_z(spark, data_dir))
 
 
+def silhouette_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.silhouette_sweep(_z(spark, data_dir))
+
+
 def cluster_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.cluster_customers(_z(spark, data_dir))
 
