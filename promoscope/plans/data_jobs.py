@@ -20,28 +20,36 @@ from promoscope.operators import integrity as G
 from promoscope.operators import profile as P
 from promoscope.operators import response as S
 from promoscope.operators import segment as M
-from promoscope.plans.offer_reports import processed
-from promoscope.plans.sinks import save_table
-from promoscope.sources.tables import RAW_TABLES, Tables, read_table
+from promoscope.plans.offer_reports import PROCESSED_EVENTS_TABLE, processed, processed_location
+from promoscope.plans.sinks import publish_table, save_table, stored_once
+from promoscope.sources.tables import RAW_TABLES, Tables, read_table, table_file
 
-PROCESSED_EVENTS_TABLE = "processed_events"
 PROCESSED_CUSTOMERS_TABLE = "processed_customers"
 
 
 # ---------------------------------------------------------------- cleaned tables
 
 def process_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the raw log, flag completions and store the processed events."""
-    return save_table(processed(spark, data_dir), PROCESSED_EVENTS_TABLE)
+    """Parse the raw log, flag completions and store the processed events as
+    catalog table ``processed_events``."""
+    return publish_table(spark, processed_location(spark, data_dir), PROCESSED_EVENTS_TABLE)
+
+
+def _clean_stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    # Repair draws random noise: storing the repaired members once makes every
+    # report and model of this input see the same rows.
+    return stored_once(spark, PROCESSED_CUSTOMERS_TABLE, [table_file(data_dir, "reward_customers")],
+                       lambda: I.clean_customers(Tables(spark, data_dir).customers))
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair member profiles and store them."""
-    return save_table(I.clean_customers(Tables(spark, data_dir).customers), PROCESSED_CUSTOMERS_TABLE)
+    """Repair member profiles and store them as catalog table
+    ``processed_customers``."""
+    return publish_table(spark, _clean_stored(spark, data_dir)[1], PROCESSED_CUSTOMERS_TABLE)
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.clean_customers(Tables(spark, data_dir).customers)
+    return _clean_stored(spark, data_dir)[0]
 
 
 def impute_gender(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,7 +257,7 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    clean = _clean(spark, data_dir).checkpoint()
+    clean = _clean(spark, data_dir)
     feats = M.customer_features(clean, D.customer_spend(processed(spark, data_dir)))
     clusters = M.cluster_customers(M.standardize(feats).checkpoint())
     return M.tag_segments(processed(spark, data_dir), clusters, clean)

@@ -11,13 +11,28 @@ from pyspark.sql import functions as F
 
 from promoscope.operators import events as E
 from promoscope.operators import offers as O
-from promoscope.sources.tables import Tables
+from promoscope.plans.sinks import stored_once
+from promoscope.sources.tables import PROCESSED_EVENTS_SCHEMA, Tables, table_file
 
 
-def processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Processed events over the folder's raw log and offer portfolio."""
+PROCESSED_EVENTS_TABLE = "processed_events"
+
+
+def processed_location(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the stored processed events of the folder's raw log and
+    offer portfolio, processing them first if this version is not stored."""
     t = Tables(spark, data_dir)
-    return E.processed_events(t.events, t.offers)
+    _, location = stored_once(spark, PROCESSED_EVENTS_TABLE,
+                              [table_file(data_dir, "reward_events"), table_file(data_dir, "reward_offers")],
+                              lambda: E.processed_events(t.events, t.offers))
+    return location
+
+
+def processed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed events over the folder's raw log and offer portfolio: the
+    log is parsed and its completions checked once, then every report reads
+    the stored result."""
+    return spark.read.schema(PROCESSED_EVENTS_SCHEMA).parquet(processed_location(spark, data_dir))
 
 
 def parse_event_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,28 +1,75 @@
 """Stored tables: where jobs write the cleaned tables they produce.
 
-Tables are catalog tables whose files live under the session's shared
-folder (``spark.checkpoint.dir``), so every executor and later job sees them.
-Writing replaces the previous version of the table.
+Tables live under the session's shared folder (``spark.checkpoint.dir``), so
+every executor and later job sees them. Each write goes to a fresh folder;
+nothing already stored is overwritten or removed.
+
+Derived tables that many reports read (the processed event log, the repaired
+members) are computed once per version of their inputs and stored: reports
+then scan the stored Parquet instead of re-parsing the raw log, and a lost
+executor re-reads stored files instead of recomputing the lineage. The
+version of an input is its modification time, byte length and file count as
+the file system reports them, so a changed input is processed again.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from promoscope.config import shared_dir
 
+_STORED: dict[tuple, str] = {}
+
 
 def table_location(spark: SparkSession, name: str) -> str:
-    """Folder holding the files of stored table ``name``."""
-    return os.path.join(shared_dir(spark), "promoscope", "tables", name)
+    """A fresh folder for one stored version of table ``name``."""
+    return os.path.join(shared_dir(spark), "promoscope", "tables", name, uuid.uuid4().hex[:12])
 
 
 def save_table(df: DataFrame, name: str) -> DataFrame:
-    """Store ``df`` as table ``name`` (Parquet), replacing the previous
-    version, and return a reader on the stored rows."""
-    spark = df.sparkSession
-    df.write.mode("overwrite").format("parquet") \
-        .option("path", table_location(spark, name)).saveAsTable(name)
+    """Store ``df`` as catalog table ``name`` (Parquet in a fresh folder) and
+    return a reader on the stored rows. The catalog entry moves to the new
+    version; earlier versions' files stay where they are."""
+    return publish_table(df.sparkSession, _write(df, table_location(df.sparkSession, name)), name)
+
+
+def publish_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Point catalog table ``name`` at the Parquet files in ``location``."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=location, source="parquet")
     return spark.table(name)
+
+
+def _write(df: DataFrame, location: str) -> str:
+    df.write.mode("errorifexists").parquet(location)
+    return location
+
+
+def input_version(spark: SparkSession, paths: list[str]) -> tuple:
+    """(path, modification time, bytes, files) of each input path."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        summary = fs.getContentSummary(path)
+        out.append((p, int(fs.getFileStatus(path).getModificationTime()),
+                    int(summary.getLength()), int(summary.getFileCount())))
+    return tuple(out)
+
+
+def stored_once(spark: SparkSession, name: str, inputs: list[str],
+                build: Callable[[], DataFrame]) -> tuple[DataFrame, str]:
+    """Rows of ``build()`` stored once per version of ``inputs`` in this
+    application; returns a reader on them and their folder."""
+    key = (spark.sparkContext.applicationId, shared_dir(spark), name, input_version(spark, inputs))
+    location = _STORED.get(key)
+    if location is None:
+        location = _write(build(), table_location(spark, name))
+        _STORED[key] = location
+    return spark.read.parquet(location), location

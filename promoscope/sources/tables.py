@@ -71,9 +71,14 @@ RAW_TABLES = {
 }
 
 
+def table_file(data_dir: str, name: str) -> str:
+    """Path of raw table ``name`` in ``data_dir``."""
+    return os.path.join(data_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw Parquet table ``<data_dir>/<name>.parquet`` with its schema."""
-    return spark.read.schema(RAW_TABLES[name]).parquet(os.path.join(data_dir, f"{name}.parquet"))
+    return spark.read.schema(RAW_TABLES[name]).parquet(table_file(data_dir, name))
 
 
 @dataclass(frozen=True)
