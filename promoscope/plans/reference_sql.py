@@ -409,6 +409,117 @@ FROM (SELECT offer_id, unnest(string_split(replace(replace(channels, '[', ''), '
 """
 
 #: Query name -> reference SQL.
+# Demographic bands of the notebook reports: right-closed, nothing at or below 0.
+_DEMOGRAPHIC_AGE = """CASE WHEN c.age > 0 AND c.age <= 25 THEN '18-25' WHEN c.age > 25 AND c.age <= 35 THEN '26-35'
+                WHEN c.age > 35 AND c.age <= 45 THEN '36-45' WHEN c.age > 45 AND c.age <= 55 THEN '46-55'
+                WHEN c.age > 55 AND c.age <= 65 THEN '56-65' WHEN c.age > 65 THEN '65+' END"""
+_DEMOGRAPHIC_INCOME = """CASE WHEN c.income > 0 AND c.income <= 40000 THEN '<40k'
+                WHEN c.income > 40000 AND c.income <= 60000 THEN '40k-60k'
+                WHEN c.income > 60000 AND c.income <= 80000 THEN '60k-80k'
+                WHEN c.income > 80000 AND c.income <= 100000 THEN '80k-100k'
+                WHEN c.income > 100000 THEN '100k+' END"""
+# Rule bands of the SQL reports: first match, with a catch-all.
+_RULE_AGE = """CASE WHEN c.age < 25 THEN '18-25' WHEN c.age BETWEEN 26 AND 35 THEN '26-35'
+                WHEN c.age BETWEEN 36 AND 45 THEN '36-45' WHEN c.age BETWEEN 46 AND 55 THEN '46-55'
+                WHEN c.age BETWEEN 56 AND 65 THEN '56-65' ELSE '65+' END"""
+_RULE_INCOME = """CASE WHEN c.income < 40000 THEN '<40k' WHEN c.income BETWEEN 40000 AND 60000 THEN '40k-60k'
+                WHEN c.income BETWEEN 60000 AND 80000 THEN '60k-80k'
+                WHEN c.income BETWEEN 80000 AND 100000 THEN '80k-100k' ELSE '100k+' END"""
+
+
+def _member_funnel_sql(group: str, band: str) -> str:
+    """Row funnel of valid events of profiled members by one member band."""
+    return PROCESSED_EVENTS_CTE + f"""
+, star AS (
+    SELECT e.event, e.amount, {band} AS {group}
+    FROM processed e JOIN reward_offers o ON e.offer_id = o.offer_id
+    JOIN reward_customers c ON e.customer_id = c.customer_id
+    WHERE e.valid_completion
+), g AS (
+    SELECT {group}, {_ROW_COUNTS.replace('e.event', 'event')},
+           coalesce(avg(amount) FILTER (WHERE event = 'offer completed'), 0.0) AS avg_spend
+    FROM star WHERE {group} IS NOT NULL GROUP BY {group}
+)
+SELECT {group}, total_sent, total_viewed, total_completed, {_FUNNEL_RATES}, avg_spend
+FROM g WHERE total_sent > 0
+"""
+
+
+def _member_reach_sql(group: str, band: str) -> str:
+    """Distinct members per band over the whole history of every member with
+    a valid event of a known offer; spend weighted by that activity, written
+    as the literal fan-out join."""
+    return PROCESSED_EVENTS_CTE + f"""
+, star AS (
+    SELECT e.customer_id, {band} AS {group}
+    FROM processed e JOIN reward_offers o ON e.offer_id = o.offer_id
+    JOIN reward_customers c ON e.customer_id = c.customer_id
+    WHERE e.valid_completion
+), fanned AS (
+    SELECT s.{group}, h.customer_id, h.event, h.amount
+    FROM star s JOIN processed h ON s.customer_id = h.customer_id
+), g AS (
+    SELECT {group},
+           count(DISTINCT CASE WHEN event = 'offer received' THEN customer_id END) AS total_sent,
+           count(DISTINCT CASE WHEN event = 'offer viewed' THEN customer_id END) AS total_viewed,
+           count(DISTINCT CASE WHEN event = 'offer completed' THEN customer_id END) AS total_completed,
+           sum(CAST(amount AS DECIMAL(30, 8))) AS s, count(amount) AS n
+    FROM fanned GROUP BY {group}
+)
+SELECT {group}, total_sent, total_viewed, total_completed, {_REACH_RATES},
+       CASE WHEN n > 0 THEN CAST(round(s / n, 2) AS DOUBLE) END AS avg_spend
+FROM g
+"""
+
+
+FUNNEL_BY_INCOME_SQL = _member_funnel_sql("income_group", _DEMOGRAPHIC_INCOME)
+FUNNEL_BY_GENDER_SQL = _member_funnel_sql("gender", "c.gender")
+REACH_BY_AGE_SQL = _member_reach_sql("age_group", _RULE_AGE)
+REACH_BY_INCOME_SQL = _member_reach_sql("income_group", _RULE_INCOME)
+
+UNWEIGHTED_REACH_BY_AGE_SQL = PROCESSED_EVENTS_CTE + f"""
+, members AS (
+    SELECT DISTINCT e.customer_id FROM processed e JOIN reward_offers o ON e.offer_id = o.offer_id
+    WHERE e.valid_completion AND e.customer_id IS NOT NULL
+), hist AS (
+    SELECT {_RULE_AGE} AS age_group, h.customer_id, h.event, h.amount
+    FROM members m JOIN reward_customers c ON m.customer_id = c.customer_id
+    JOIN processed h ON h.customer_id = m.customer_id
+), g AS (
+    SELECT age_group, {_DISTINCT_COUNTS.replace('e.event', 'event').replace('e.customer_id', 'customer_id')},
+           CAST(round(avg(CAST(amount AS DECIMAL(30, 8))), 2) AS DOUBLE) AS avg_spend
+    FROM hist GROUP BY age_group
+)
+SELECT age_group, total_sent, total_viewed, total_completed, {_REACH_RATES}, avg_spend FROM g
+"""
+
+
+def _daily_sql(series: str, valid_only: bool) -> str:
+    """Completions per (day, series), zero-filled over the days and series
+    that have any completion."""
+    where = "AND e.valid_completion" if valid_only else ""
+    return PROCESSED_EVENTS_CTE + f"""
+, done AS (
+    SELECT e.day, o.{series} AS {series}
+    FROM processed e JOIN reward_offers o ON e.offer_id = o.offer_id
+    WHERE e.event = 'offer completed' {where}
+), days AS (SELECT DISTINCT day FROM done), series AS (SELECT DISTINCT {series} FROM done),
+counts AS (SELECT day, {series}, count(*) AS n FROM done GROUP BY day, {series})
+SELECT d.day, s.{series}, coalesce(c.n, 0) AS completions
+FROM days d CROSS JOIN series s LEFT JOIN counts c ON c.day = d.day AND c.{series} IS NOT DISTINCT FROM s.{series}
+"""
+
+
+DAILY_BY_TYPE_SQL = _daily_sql("offer_type", True)
+DAILY_BY_DIFFICULTY_SQL = _daily_sql("difficulty", False)
+DAILY_BY_REWARD_SQL = _daily_sql("reward", True)
+
+GENDER_COUNTS_SQL = """
+SELECT gender, count(*) AS n, count(*) / sum(count(*)) OVER () AS share
+FROM reward_customers WHERE gender IS NOT NULL GROUP BY gender
+"""
+
+
 ORACLES = {
     "parse_event_payloads": PARSE_EVENT_PAYLOADS_SQL,
     "process_events": PROCESS_EVENTS_SQL,
@@ -438,4 +549,13 @@ ORACLES = {
     "event_counts_by_day": EVENT_COUNTS_BY_DAY_SQL,
     "customer_bands": CUSTOMER_BANDS_SQL,
     "split_channels_text": SPLIT_CHANNELS_TEXT_SQL,
+    "funnel_by_income": FUNNEL_BY_INCOME_SQL,
+    "funnel_by_gender": FUNNEL_BY_GENDER_SQL,
+    "reach_by_age": REACH_BY_AGE_SQL,
+    "reach_by_income": REACH_BY_INCOME_SQL,
+    "unweighted_reach_by_age": UNWEIGHTED_REACH_BY_AGE_SQL,
+    "daily_by_type": DAILY_BY_TYPE_SQL,
+    "daily_by_difficulty": DAILY_BY_DIFFICULTY_SQL,
+    "daily_by_reward": DAILY_BY_REWARD_SQL,
+    "gender_counts": GENDER_COUNTS_SQL,
 }
