@@ -29,13 +29,16 @@ def ratio_pct(num: Column | str, den: Column | str, on_zero: float | None = None
     Both inputs must hold whole numbers (counts, sums of whole dollars).
     A zero denominator gives ``on_zero`` (NULL by default).
     """
-    n = _col(num).cast("long")
-    d = _col(den).cast("long")
+    # Whole-number arithmetic in decimal(38, 0), so large sums cannot overflow:
+    # round(|n| * scale / d) = floor((2 * |n| * scale + d) / (2 * d)).
+    n = _col(num).cast("decimal(38,0)")
+    d = _col(den).cast("decimal(38,0)")
     scale = 100 * 10 ** places
-    top = F.abs(n) * scale + d
-    two_d = d * 2
-    units = (top - top % two_d) / two_d          # exact floor of (|n|*scale + d) / 2d
-    value = F.signum(n) * units / (10 ** places)
+    top = F.abs(n) * F.lit(2 * scale).cast("decimal(38,0)") + d
+    two_d = d * F.lit(2).cast("decimal(38,0)")
+    units = (top - top % two_d) / two_d
+    signed = F.when(n < 0, -units).otherwise(units).cast("decimal(38,0)")
+    value = signed / F.lit(10 ** places).cast("decimal(38,0)")
     zero = F.lit(on_zero).cast("double")
     return F.when(d == 0, zero).otherwise(value.cast("double"))
 

@@ -185,9 +185,9 @@ def roi_detail(processed: DataFrame, offers: DataFrame) -> DataFrame:
         F.col("_reward").cast("double").alias("total_reward"),
         required.alias("total_required_spend"),
         ratio_pct(F.col("_reward"), required, on_zero=0.0).alias("roi"),
-        F.when(n > 0, ratio_pct(F.col("_reward"), n, places=4) / 100)
+        F.when(n > 0, ratio_pct(F.col("_reward"), n, places=0) / 100)
         .cast("double").alias("reward_per_completion"),
-        F.when(n > 0, ratio_pct(required, n, places=4) / 100)
+        F.when(n > 0, ratio_pct(required, n, places=0) / 100)
         .cast("double").alias("spend_per_completion"))
 
 

@@ -47,10 +47,11 @@ WITH raw AS (
 
 
 def _rate(num: str, den: str, on_zero: str = "NULL", places: int = 2) -> str:
-    """Exact ``num / den * 100`` rounded half away from zero (whole inputs)."""
+    """Exact ``num / den * 100`` rounded half away from zero (whole inputs):
+    ``floor((2 * |num| * scale + den) / (2 * den))`` units of ``10 ** -places``."""
     scale = 100 * 10 ** places
     return (f"CASE WHEN ({den}) = 0 THEN CAST({on_zero} AS DOUBLE) ELSE "
-            f"sign({num}) * ((abs({num}) * {scale} + ({den})) // (2 * ({den}))) / {10 ** places}.0 END")
+            f"sign({num}) * ((abs({num}) * {2 * scale} + ({den})) // (2 * ({den}))) / {10 ** places}.0 END")
 
 
 _FUNNEL_RATES = (f"{_rate('total_viewed', 'total_sent', '0')} AS view_rate, "
@@ -520,6 +521,62 @@ FROM reward_customers WHERE gender IS NOT NULL GROUP BY gender
 """
 
 
+ROI_BY_REWARD_SQL = PROCESSED_EVENTS_CTE + f"""
+, g AS (
+    SELECT o.reward, count(*) FILTER (WHERE e.event = 'offer completed') AS completions,
+           coalesce(sum(CAST(e.amount AS DECIMAL(30, 8))) FILTER (WHERE e.event = 'offer completed'), 0) AS rev
+    FROM processed e JOIN reward_offers o ON e.offer_id = o.offer_id
+    WHERE e.valid_completion GROUP BY o.reward
+)
+SELECT reward, '$' || reward AS reward_level, completions,
+       CAST(reward * completions AS DOUBLE) AS total_cost, CAST(reward AS DOUBLE) AS cost_per_completion,
+       CAST(rev AS DOUBLE) AS total_revenue, CAST(rev - reward * completions AS DOUBLE) AS net_impact,
+       CASE WHEN reward * completions = 0 THEN 0.0
+            ELSE CAST(round((rev - reward * completions) * 100 / (reward * completions), 2) AS DOUBLE) END AS roi
+FROM g
+"""
+
+ROI_DETAIL_SQL = PROCESSED_EVENTS_CTE + f"""
+, g AS (
+    SELECT o.difficulty, count(*) FILTER (WHERE e.event = 'offer completed') AS n,
+           coalesce(sum(o.reward) FILTER (WHERE e.event = 'offer completed'), 0) AS total_reward
+    FROM processed e JOIN reward_offers o ON e.offer_id = o.offer_id
+    GROUP BY o.difficulty
+)
+SELECT difficulty, '$' || difficulty AS spend_level, n AS num_completions,
+       CAST(total_reward AS DOUBLE) AS total_reward, CAST(difficulty * n AS BIGINT) AS total_required_spend,
+       {_rate('total_reward', 'difficulty * n', '0')} AS roi,
+       CASE WHEN n = 0 THEN NULL ELSE CAST(round(CAST(total_reward AS DECIMAL(38, 10)) / n, 2) AS DOUBLE) END
+           AS reward_per_completion,
+       CASE WHEN n = 0 THEN NULL ELSE CAST(round(CAST(difficulty * n AS DECIMAL(38, 10)) / n, 2) AS DOUBLE) END
+           AS spend_per_completion
+FROM g
+"""
+
+INCOME_QUANTILES_SQL = """
+SELECT quantile_cont(income, 0.01) AS p01, quantile_cont(income, 0.5) AS median,
+       quantile_cont(income, 0.99) AS p99
+FROM reward_customers WHERE income IS NOT NULL
+"""
+
+PEAK_COMPLETION_DAY_SQL = PROCESSED_EVENTS_CTE + """
+, done AS (
+    SELECT 'offer_type' AS series_type, o.offer_type AS series, e.day
+    FROM processed e JOIN reward_offers o ON e.offer_id = o.offer_id
+    WHERE e.event = 'offer completed' AND e.valid_completion
+    UNION ALL
+    SELECT 'difficulty', CAST(o.difficulty AS VARCHAR), e.day
+    FROM processed e JOIN reward_offers o ON e.offer_id = o.offer_id
+    WHERE e.event = 'offer completed'
+), counts AS (
+    SELECT series_type, series, day, count(*) AS n FROM done GROUP BY ALL
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY series_type, series ORDER BY n DESC, day) AS r FROM counts
+)
+SELECT series_type, series, day AS peak_day, n AS completions FROM ranked WHERE r = 1
+"""
+
+
 ORACLES = {
     "parse_event_payloads": PARSE_EVENT_PAYLOADS_SQL,
     "process_events": PROCESS_EVENTS_SQL,
@@ -558,4 +615,8 @@ ORACLES = {
     "daily_by_difficulty": DAILY_BY_DIFFICULTY_SQL,
     "daily_by_reward": DAILY_BY_REWARD_SQL,
     "gender_counts": GENDER_COUNTS_SQL,
+    "roi_by_reward": ROI_BY_REWARD_SQL,
+    "roi_detail": ROI_DETAIL_SQL,
+    "income_quantiles": INCOME_QUANTILES_SQL,
+    "peak_completion_day": PEAK_COMPLETION_DAY_SQL,
 }
