@@ -577,6 +577,64 @@ SELECT series_type, series, day AS peak_day, n AS completions FROM ranked WHERE
 """
 
 
+# Life-stage bands: right-closed, values outside them get no band.
+_LIFESTAGE_AGE = """CASE WHEN c.age > 18 AND c.age <= 24 THEN '18-24' WHEN c.age > 24 AND c.age <= 34 THEN '25-34'
+                WHEN c.age > 34 AND c.age <= 44 THEN '35-44' WHEN c.age > 44 AND c.age <= 54 THEN '45-54'
+                WHEN c.age > 54 AND c.age <= 64 THEN '55-64' WHEN c.age > 64 THEN '65+' END"""
+_LIFESTAGE_INCOME = """CASE WHEN c.income > 30000 AND c.income <= 50000 THEN '30k-50k'
+                WHEN c.income > 50000 AND c.income <= 75000 THEN '50k-75k'
+                WHEN c.income > 75000 AND c.income <= 100000 THEN '75k-100k'
+                WHEN c.income > 100000 AND c.income <= 120000 THEN '100k-120k' END"""
+
+SEGMENT_OFFER_RATES_SQL = PROCESSED_EVENTS_CTE + f"""
+, ev AS (
+    SELECT e.event, o.offer_type, {_LIFESTAGE_AGE} AS age_group, {_LIFESTAGE_INCOME} AS income_group, c.gender
+    FROM processed e JOIN reward_offers o ON e.offer_id = o.offer_id
+    LEFT JOIN reward_customers c ON e.customer_id = c.customer_id
+), seg AS (
+    SELECT 'age_group' AS segment_type, age_group AS segment, offer_type, event FROM ev
+    UNION ALL SELECT 'income_group', income_group, offer_type, event FROM ev
+    UNION ALL SELECT 'gender', gender, offer_type, event FROM ev
+), g AS (
+    SELECT segment_type, segment, offer_type,
+           count(*) FILTER (WHERE event = 'offer received') AS r,
+           count(*) FILTER (WHERE event = 'offer viewed') AS v,
+           count(*) FILTER (WHERE event = 'offer completed') AS c
+    FROM seg WHERE segment IS NOT NULL AND offer_type IS NOT NULL GROUP BY ALL
+)
+SELECT segment_type, segment, offer_type, {_rate('v', 'r')} AS view_rate, {_rate('c', 'v', '0')} AS completion_rate
+FROM g
+"""
+
+RESPONSE_BY_SEGMENT_SQL = PROCESSED_EVENTS_CTE + f"""
+, ev AS (
+    SELECT e.customer_id, e.offer_id, e.event, e.time,
+           {_LIFESTAGE_AGE} AS age_group, {_LIFESTAGE_INCOME} AS income_group
+    FROM processed e LEFT JOIN reward_customers c ON e.customer_id = c.customer_id
+), seg AS (
+    SELECT 'age_group' AS segment_type, age_group AS segment, customer_id, offer_id, event, time FROM ev
+    UNION ALL SELECT 'income_group', income_group, customer_id, offer_id, event, time FROM ev
+), counts AS (
+    SELECT segment_type, segment,
+           count(*) FILTER (WHERE event = 'offer received') AS total_received,
+           count(*) FILTER (WHERE event = 'offer viewed') AS total_viewed,
+           count(*) FILTER (WHERE event = 'offer completed') AS total_completed
+    FROM seg WHERE segment IS NOT NULL GROUP BY ALL
+), pairs AS (
+    SELECT r.segment_type, r.segment, avg(c.time - r.time) AS h
+    FROM seg r JOIN seg c ON r.segment_type = c.segment_type AND r.customer_id = c.customer_id
+        AND r.offer_id = c.offer_id
+    WHERE r.event = 'offer received' AND c.event = 'offer completed' AND r.segment IS NOT NULL
+    GROUP BY ALL
+)
+SELECT k.segment_type, k.segment, total_received, total_viewed, total_completed,
+       {_rate('total_viewed', 'total_received')} AS view_rate,
+       {_rate('total_completed', 'total_viewed')} AS completion_rate,
+       CAST(round(CAST(p.h AS DECIMAL(38, 6)), 1) AS DOUBLE) AS avg_hours
+FROM counts k LEFT JOIN pairs p ON k.segment_type = p.segment_type AND k.segment = p.segment
+"""
+
+
 ORACLES = {
     "parse_event_payloads": PARSE_EVENT_PAYLOADS_SQL,
     "process_events": PROCESS_EVENTS_SQL,
@@ -619,4 +677,6 @@ ORACLES = {
     "roi_detail": ROI_DETAIL_SQL,
     "income_quantiles": INCOME_QUANTILES_SQL,
     "peak_completion_day": PEAK_COMPLETION_DAY_SQL,
+    "segment_offer_rates": SEGMENT_OFFER_RATES_SQL,
+    "response_by_segment": RESPONSE_BY_SEGMENT_SQL,
 }
