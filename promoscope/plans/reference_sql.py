@@ -635,6 +635,48 @@ FROM counts k LEFT JOIN pairs p ON k.segment_type = p.segment_type AND k.segment
 """
 
 
+EFFECTIVENESS_SCORE_SQL = """
+WITH f AS (""" + FUNNEL_BY_TYPE_SQL + """), s AS (
+    SELECT offer_type, view_rate, completion_rate,
+           CAST(round(0.4 * CAST(view_rate AS DECIMAL(18, 2)) + 0.6 * CAST(completion_rate AS DECIMAL(18, 2)), 2)
+                AS DOUBLE) AS effectiveness_score
+    FROM f
+)
+SELECT *, CAST(row_number() OVER (ORDER BY effectiveness_score DESC, offer_type) AS INTEGER) AS score_rank FROM s
+"""
+
+FASTEST_DURATION_SQL = """
+WITH f AS (""" + FUNNEL_BY_DURATION_SQL + """)
+SELECT duration_label, avg_days_to_complete FROM f WHERE avg_days_to_complete IS NOT NULL
+ORDER BY avg_days_to_complete, duration LIMIT 1
+"""
+
+AGE_HISTOGRAM_SQL = """
+WITH d AS (SELECT CAST(age AS DOUBLE) AS x FROM reward_customers WHERE age IS NOT NULL),
+s AS (SELECT min(x) AS lo, max(x) AS hi, count(*) AS rows_ FROM d),
+b AS (
+    SELECT CASE WHEN s.hi > s.lo THEN least(CAST(floor((d.x - s.lo) / ((s.hi - s.lo) / 50)) AS BIGINT) + 1, 50)
+                ELSE 1 END AS bin
+    FROM d, s
+), c AS (SELECT bin, count(*) AS n FROM b GROUP BY bin),
+e AS (SELECT unnest(range(1, CASE WHEN hi > lo THEN 51 ELSE 2 END)) AS bin, lo, hi FROM s WHERE rows_ > 0)
+SELECT CAST(e.bin AS INTEGER) AS bin,
+       CASE WHEN hi > lo THEN lo + (e.bin - 1) * ((hi - lo) / 50) ELSE lo END AS bin_start,
+       CASE WHEN hi > lo AND e.bin < 50 THEN lo + e.bin * ((hi - lo) / 50) ELSE hi END AS bin_end,
+       coalesce(c.n, 0) AS n
+FROM e LEFT JOIN c ON c.bin = e.bin
+"""
+
+
+def _describe(col: str) -> str:
+    return (f"SELECT '{col}' AS column_name, count({col}) AS n, avg({col}) AS mean, stddev_samp({col}) AS std, "
+            f"min({col}) AS min, quantile_cont({col}, 0.25) AS p25, quantile_cont({col}, 0.5) AS p50, "
+            f"quantile_cont({col}, 0.75) AS p75, max({col}) AS max FROM reward_customers")
+
+
+DESCRIBE_CUSTOMERS_SQL = _describe("age") + "\nUNION ALL\n" + _describe("income")
+
+
 ORACLES = {
     "parse_event_payloads": PARSE_EVENT_PAYLOADS_SQL,
     "process_events": PROCESS_EVENTS_SQL,
@@ -679,4 +721,8 @@ ORACLES = {
     "peak_completion_day": PEAK_COMPLETION_DAY_SQL,
     "segment_offer_rates": SEGMENT_OFFER_RATES_SQL,
     "response_by_segment": RESPONSE_BY_SEGMENT_SQL,
+    "effectiveness_score": EFFECTIVENESS_SCORE_SQL,
+    "fastest_duration": FASTEST_DURATION_SQL,
+    "age_histogram": AGE_HISTOGRAM_SQL,
+    "describe_customers": DESCRIBE_CUSTOMERS_SQL,
 }
