@@ -677,6 +677,47 @@ def _describe(col: str) -> str:
 DESCRIBE_CUSTOMERS_SQL = _describe("age") + "\nUNION ALL\n" + _describe("income")
 
 
+def _box(col: str) -> str:
+    return f"""SELECT '{col}' AS column_name, q1, median, q3, q3 - q1 AS iqr,
+       (SELECT min({col}) FROM reward_customers WHERE {col} >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       (SELECT max({col}) FROM reward_customers WHERE {col} <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       (SELECT count(*) FROM reward_customers
+        WHERE {col} < q1 - 1.5 * (q3 - q1) OR {col} > q3 + 1.5 * (q3 - q1)) AS n_outliers
+FROM (SELECT quantile_cont({col}, 0.25) AS q1, quantile_cont({col}, 0.5) AS median,
+             quantile_cont({col}, 0.75) AS q3 FROM reward_customers)"""
+
+
+BOX_STATS_SQL = _box("age") + "\nUNION ALL\n" + _box("income")
+
+AGE_INCOME_DENSITY_SQL = """
+WITH d AS (SELECT CAST(age AS DOUBLE) AS a, CAST(income AS DOUBLE) AS i FROM reward_customers
+           WHERE age IS NOT NULL AND income IS NOT NULL),
+s AS (SELECT min(a) AS alo, max(a) AS ahi, min(i) AS ilo, max(i) AS ihi FROM d)
+SELECT CAST(CASE WHEN ahi > alo THEN least(CAST(floor((a - alo) / ((ahi - alo) / 20)) AS BIGINT) + 1, 20)
+                 ELSE 1 END AS INTEGER) AS age_bin,
+       CAST(CASE WHEN ihi > ilo THEN least(CAST(floor((i - ilo) / ((ihi - ilo) / 20)) AS BIGINT) + 1, 20)
+                 ELSE 1 END AS INTEGER) AS income_bin,
+       count(*) AS n
+FROM d, s GROUP BY ALL
+"""
+
+OFFER_PREFERENCES_SQL = PROCESSED_EVENTS_CTE + f"""
+, done AS (
+    SELECT o.offer_type, {_DEMOGRAPHIC_AGE} AS age_group, {_DEMOGRAPHIC_INCOME} AS income_group
+    FROM processed e JOIN reward_offers o ON e.offer_id = o.offer_id
+    JOIN reward_customers c ON e.customer_id = c.customer_id
+    WHERE e.valid_completion AND e.event = 'offer completed'
+), banded AS (SELECT * FROM done WHERE age_group IS NOT NULL AND income_group IS NOT NULL),
+cells AS (SELECT age_group, income_group, count(*) AS total FROM banded GROUP BY ALL),
+types AS (SELECT DISTINCT offer_type FROM banded),
+counts AS (SELECT age_group, income_group, offer_type, count(*) AS n FROM banded GROUP BY ALL)
+SELECT k.age_group, k.income_group, t.offer_type, coalesce(c.n, 0) AS completions,
+       {_rate('coalesce(c.n, 0)', 'k.total')} AS share_pct
+FROM cells k CROSS JOIN types t
+LEFT JOIN counts c ON c.age_group = k.age_group AND c.income_group = k.income_group AND c.offer_type = t.offer_type
+"""
+
+
 ORACLES = {
     "parse_event_payloads": PARSE_EVENT_PAYLOADS_SQL,
     "process_events": PROCESS_EVENTS_SQL,
@@ -725,4 +766,7 @@ ORACLES = {
     "fastest_duration": FASTEST_DURATION_SQL,
     "age_histogram": AGE_HISTOGRAM_SQL,
     "describe_customers": DESCRIBE_CUSTOMERS_SQL,
+    "box_stats": BOX_STATS_SQL,
+    "age_income_density": AGE_INCOME_DENSITY_SQL,
+    "offer_preferences": OFFER_PREFERENCES_SQL,
 }
