@@ -718,6 +718,42 @@ LEFT JOIN counts c ON c.age_group = k.age_group AND c.income_group = k.income_gr
 """
 
 
+RANK_BY_SPEED_SQL = """
+WITH f AS (""" + RESPONSE_BY_TYPE_SQL + """)
+SELECT offer_type, avg_hours, completion_rate,
+       CAST(row_number() OVER (ORDER BY avg_hours ASC NULLS LAST, offer_type) AS INTEGER) AS speed_rank
+FROM f
+"""
+
+TOP_COMBINATIONS_SQL = """
+WITH f AS (""" + SEGMENT_OFFER_RATES_SQL + """), ranked AS (
+    SELECT CAST(row_number() OVER (ORDER BY completion_rate DESC, segment_type, segment, offer_type) AS INTEGER)
+               AS rank, segment_type, segment, offer_type, completion_rate
+    FROM f
+)
+SELECT * FROM ranked WHERE rank <= 5
+"""
+
+
+def _round2(x: str) -> str:
+    return f"CAST(round(CAST({x} AS DECIMAL(38, 12)), 2) AS DOUBLE)"
+
+
+RESPONSE_SUMMARY_SQL = PROCESSED_EVENTS_CTE + f"""
+, pairs AS (
+    SELECT c.time - r.time AS h
+    FROM processed r JOIN processed c ON r.customer_id = c.customer_id AND r.offer_id = c.offer_id
+    WHERE r.event = 'offer received' AND c.event = 'offer completed'
+)
+SELECT count(h) AS n_pairs, count(*) FILTER (WHERE h < 0) AS n_negative,
+       {_round2('avg(h)')} AS mean_hours, {_round2('stddev_samp(h)')} AS std_hours,
+       CAST(min(h) AS BIGINT) AS min_hours, {_round2('quantile_cont(h, 0.25)')} AS p25_hours,
+       {_round2('quantile_cont(h, 0.5)')} AS median_hours, {_round2('quantile_cont(h, 0.75)')} AS p75_hours,
+       CAST(max(h) AS BIGINT) AS max_hours
+FROM pairs
+"""
+
+
 ORACLES = {
     "parse_event_payloads": PARSE_EVENT_PAYLOADS_SQL,
     "process_events": PROCESS_EVENTS_SQL,
@@ -769,4 +805,7 @@ ORACLES = {
     "box_stats": BOX_STATS_SQL,
     "age_income_density": AGE_INCOME_DENSITY_SQL,
     "offer_preferences": OFFER_PREFERENCES_SQL,
+    "rank_by_speed": RANK_BY_SPEED_SQL,
+    "top_combinations": TOP_COMBINATIONS_SQL,
+    "response_summary": RESPONSE_SUMMARY_SQL,
 }
