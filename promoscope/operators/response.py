@@ -217,8 +217,8 @@ def segment_mean_rates(rates: DataFrame) -> DataFrame:
     """Unweighted mean of the rounded rates across offer types per segment,
     and each mean's share within its segment type."""
     means = rates.groupBy("segment_type", "segment").agg(
-        F.avg(F.col("view_rate").cast("decimal(20,2)")).alias("_mv"),
-        F.avg(F.col("completion_rate").cast("decimal(20,2)")).alias("_mc"))
+        F.avg(F.col("view_rate").cast("double")).alias("_mv"),
+        F.avg(F.col("completion_rate").cast("double")).alias("_mc"))
     within = Window.partitionBy("segment_type")
     tv, tc = F.sum("_mv").over(within), F.sum("_mc").over(within)
     return means.select(

@@ -754,6 +754,47 @@ FROM pairs
 """
 
 
+SEGMENT_MEAN_RATES_SQL = """
+WITH f AS (""" + SEGMENT_OFFER_RATES_SQL + """), m AS (
+    SELECT segment_type, segment, avg(view_rate) AS mv, avg(completion_rate) AS mc FROM f GROUP BY ALL
+)
+SELECT segment_type, segment, mv AS mean_view_rate, mc AS mean_completion_rate,
+       CASE WHEN sum(mv) OVER (PARTITION BY segment_type) <> 0
+            THEN mv / sum(mv) OVER (PARTITION BY segment_type) * 100 END AS view_share_pct,
+       CASE WHEN sum(mc) OVER (PARTITION BY segment_type) <> 0
+            THEN mc / sum(mc) OVER (PARTITION BY segment_type) * 100 END AS completion_share_pct
+FROM m
+"""
+
+SEGMENT_OFFER_MATRIX_SQL = """
+WITH f AS (""" + SEGMENT_OFFER_RATES_SQL + """)
+SELECT segment_type, segment,
+       max(completion_rate) FILTER (WHERE offer_type = 'bogo') AS bogo,
+       max(completion_rate) FILTER (WHERE offer_type = 'discount') AS discount,
+       max(completion_rate) FILTER (WHERE offer_type = 'informational') AS informational
+FROM f GROUP BY ALL
+"""
+
+RESPONSE_HISTOGRAM_SQL = PROCESSED_EVENTS_CTE + """
+, d AS (
+    SELECT CAST(c.time - r.time AS DOUBLE) AS x
+    FROM processed r JOIN processed c ON r.customer_id = c.customer_id AND r.offer_id = c.offer_id
+    WHERE r.event = 'offer received' AND c.event = 'offer completed'
+), s AS (SELECT min(x) AS lo, max(x) AS hi, count(*) AS rows_ FROM d),
+b AS (
+    SELECT CASE WHEN s.hi > s.lo THEN least(CAST(floor((d.x - s.lo) / ((s.hi - s.lo) / 50)) AS BIGINT) + 1, 50)
+                ELSE 1 END AS bin
+    FROM d, s
+), c AS (SELECT bin, count(*) AS n FROM b GROUP BY bin),
+e AS (SELECT unnest(range(1, CASE WHEN hi > lo THEN 51 ELSE 2 END)) AS bin, lo, hi FROM s WHERE rows_ > 0)
+SELECT CAST(e.bin AS INTEGER) AS bin,
+       CASE WHEN hi > lo THEN lo + (e.bin - 1) * ((hi - lo) / 50) ELSE lo END AS bin_start,
+       CASE WHEN hi > lo AND e.bin < 50 THEN lo + e.bin * ((hi - lo) / 50) ELSE hi END AS bin_end,
+       coalesce(c.n, 0) AS n_pairs
+FROM e LEFT JOIN c ON c.bin = e.bin
+"""
+
+
 ORACLES = {
     "parse_event_payloads": PARSE_EVENT_PAYLOADS_SQL,
     "process_events": PROCESS_EVENTS_SQL,
@@ -808,4 +849,7 @@ ORACLES = {
     "rank_by_speed": RANK_BY_SPEED_SQL,
     "top_combinations": TOP_COMBINATIONS_SQL,
     "response_summary": RESPONSE_SUMMARY_SQL,
+    "segment_mean_rates": SEGMENT_MEAN_RATES_SQL,
+    "segment_offer_matrix": SEGMENT_OFFER_MATRIX_SQL,
+    "response_histogram": RESPONSE_HISTOGRAM_SQL,
 }
