@@ -795,6 +795,31 @@ FROM e LEFT JOIN c ON c.bin = e.bin
 """
 
 
+_AGE_ORDER = "CASE best_label WHEN '18-25' THEN 1 WHEN '26-35' THEN 2 WHEN '36-45' THEN 3 WHEN '46-55' THEN 4 " \
+             "WHEN '56-65' THEN 5 WHEN '65+' THEN 6 END"
+_INCOME_ORDER = "CASE best_label WHEN '<40k' THEN 1 WHEN '40k-60k' THEN 2 WHEN '60k-80k' THEN 3 " \
+                "WHEN '80k-100k' THEN 4 WHEN '100k+' THEN 5 END"
+
+
+def _long_segments(report: str, sql: str, label: str, order: str) -> str:
+    parts = [f"SELECT '{report}' AS report, '{m}' AS metric, {label} AS best_label, "
+             f"CAST({m} AS DOUBLE) AS best_value FROM ({sql})" for m in ("view_rate", "completion_rate", "avg_spend")]
+    return f"SELECT *, {order} AS ord FROM (" + " UNION ALL ".join(parts) + ")"
+
+
+BEST_SEGMENTS_SQL = f"""
+WITH l AS (
+    {_long_segments('age', FUNNEL_BY_AGE_SQL, 'age_group', _AGE_ORDER)}
+    UNION ALL {_long_segments('income', FUNNEL_BY_INCOME_SQL, 'income_group', _INCOME_ORDER)}
+    UNION ALL {_long_segments('gender', FUNNEL_BY_GENDER_SQL, 'gender', '0')}
+), r AS (
+    SELECT *, row_number() OVER (PARTITION BY report, metric ORDER BY best_value DESC, ord, best_label) AS rn
+    FROM l WHERE best_value IS NOT NULL
+)
+SELECT report, metric, best_label, best_value FROM r WHERE rn = 1
+"""
+
+
 ORACLES = {
     "parse_event_payloads": PARSE_EVENT_PAYLOADS_SQL,
     "process_events": PROCESS_EVENTS_SQL,
@@ -852,4 +877,5 @@ ORACLES = {
     "segment_mean_rates": SEGMENT_MEAN_RATES_SQL,
     "segment_offer_matrix": SEGMENT_OFFER_MATRIX_SQL,
     "response_histogram": RESPONSE_HISTOGRAM_SQL,
+    "best_segments": BEST_SEGMENTS_SQL,
 }
