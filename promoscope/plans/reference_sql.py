@@ -820,6 +820,23 @@ SELECT report, metric, best_label, best_value FROM r WHERE rn = 1
 """
 
 
+PAYLOAD_QUALITY_SQL = PROCESSED_EVENTS_CTE + """
+SELECT event, count(*) AS n_rows, count(DISTINCT customer_id) AS n_customers
+FROM parsed
+WHERE event NOT IN ('offer received', 'offer viewed', 'offer completed', 'transaction')
+   OR (event IN ('offer received', 'offer viewed', 'offer completed') AND offer_id IS NULL)
+   OR (event = 'transaction' AND amount IS NULL)
+GROUP BY event
+"""
+
+_EVENT_COLUMNS = ("customer_id", "event", "time", "offer_id", "amount", "reward", "day", "valid_completion")
+# Repaired members never hold a NULL, so their counts are 0 by definition.
+NULL_COUNTS_SQL = PROCESSED_EVENTS_CTE + "\n" + "\nUNION ALL\n".join(
+    [f"SELECT 'events' AS table_name, '{c}' AS column_name, count(*) - count({c}) AS null_count FROM processed"
+     for c in _EVENT_COLUMNS]
+    + [f"SELECT 'customers', '{c}', CAST(0 AS BIGINT)" for c in ("customer_id", "gender", "age", "income")])
+
+
 ORACLES = {
     "parse_event_payloads": PARSE_EVENT_PAYLOADS_SQL,
     "process_events": PROCESS_EVENTS_SQL,
@@ -878,4 +895,6 @@ ORACLES = {
     "segment_offer_matrix": SEGMENT_OFFER_MATRIX_SQL,
     "response_histogram": RESPONSE_HISTOGRAM_SQL,
     "best_segments": BEST_SEGMENTS_SQL,
+    "payload_quality": PAYLOAD_QUALITY_SQL,
+    "null_counts": NULL_COUNTS_SQL,
 }
