@@ -25,7 +25,7 @@ GRAM = 48
 #: Low bits of an ordering key that hold a place; a text may have up to this many bytes.
 PLACE_BITS = 30
 #: Different pieces of one anchor that are compared in one block; the rest of a larger group goes to other blocks.
-PIECES_TOGETHER = 200
+PIECES_TOGETHER = 1000
 BLOCK_BYTES = 1 << 18
 #: Stands between pieces; it occurs in no UTF-8 text.
 BREAK = b"\xff"
