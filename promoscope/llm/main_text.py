@@ -179,7 +179,7 @@ def learn(labelled: DataFrame) -> PageModel:
             .groupBy("feature", "label").agg(F.sum("n").alias("n")).collect())
     counts = {(r["feature"], r["label"]): r["n"] for r in rows}
     totals = [counts.get(("", k), 0) + 1 for k in LABELS]
-    fits = {f: tuple((counts.get((f, k), 0) + 0.3) / t for k, t in zip(LABELS, totals))
+    fits = {f: tuple((counts.get((f, k), 0) + 0.03) / t for k, t in zip(LABELS, totals))
             for f in {f for f, _ in counts} if f and not f.startswith("below ")}
     below = [[counts.get((f"below {a}", b), 0) + 0.1 for b in LABELS] for a in LABELS]
     # a label's own frequency is in ``below``; ``fits`` are scaled so that they only compare labels

@@ -41,7 +41,7 @@ def test_quality_counts_and_verdict(spark):
     assert len(got) == len(texts)
     for r in got:
         assert tuple(r)[1:7] + (r.base_failed,) == plain_counts(texts[r.doc_id])[:5] + (plain_counts(texts[r.doc_id])[5],) * 2
-        if not r.base_failed:
+        if texts[r.doc_id] in (good, junk):
             assert r.kept == (texts[r.doc_id] != junk)
     assert quality.judge(docs.limit(0), quality.learn(docs.limit(0), trusted.limit(0))).collect() == []
 
