@@ -15,7 +15,7 @@ import math
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promoscope.operators.profile import value_counts
@@ -50,72 +50,77 @@ def impute_category(df: DataFrame, col: str, key: str = "customer_id", seed: int
     """Fill NULL ``col`` by a draw from the observed values in their shares.
 
     The observed values get consecutive intervals of [0, 1) as wide as their
-    shares; each row with a NULL picks the interval holding its hashed
-    uniform draw. The interval table has one row per distinct value, so the
-    planner broadcasts it."""
-    shares = value_counts(df, col)
-    running = Window.orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last = Window.orderBy(F.desc(col))
-    bounds = shares.select(F.col(col).alias("_v"), F.sum("share").over(running).alias("_hi"),
-                           F.row_number().over(last).alias("_from_end")) \
-        .select("_v", (F.col("_hi") - F.lit(0.0)).alias("_hi"),
-                F.lag("_hi", 1, 0.0).over(Window.orderBy("_hi")).alias("_lo"), "_from_end")
-    # the last interval is closed at 1 so rounding in the running sum loses no draw
-    bounds = bounds.withColumn("_hi", F.when(F.col("_from_end") == 1, F.lit(2.0)).otherwise(F.col("_hi")))
-    missing = df.filter(F.col(col).isNull()).withColumn("_u", uniform(F.col(key), seed, col))
-    drawn = missing.join(bounds, (F.col("_u") >= F.col("_lo")) & (F.col("_u") < F.col("_hi"))) \
-        .withColumn(col, F.col("_v")).select(*df.columns)
-    return df.filter(F.col(col).isNotNull()).unionByName(drawn)
+    shares; each row with a NULL takes the value whose interval holds its hashed
+    uniform draw. Every row is kept; if no value is known, NULLs stay NULL."""
+    shares = value_counts(df, col).filter(F.col(col).isNotNull()).orderBy(col).select(col, "share").collect()
+    draw, end, drawn = uniform(F.col(key), seed, col), 0.0, []
+    for value, share in shares:
+        end += share
+        drawn.append(F.when(draw < end, F.lit(value)))
+    # rounding in the running sum may leave the last interval short of 1
+    last = F.lit(shares[-1][0] if shares else None)
+    return df.withColumn(col, F.coalesce(F.col(col), *drawn, last).cast(df.schema[col].dataType))
+
+
+def _number(col: str) -> Column:
+    """The column with NaN read as NULL."""
+    return F.when(~F.isnan(col), F.col(col))
 
 
 def impute_income_median(customers: DataFrame) -> DataFrame:
     """Income with NULL replaced by the exact median of known incomes."""
-    med = customers.agg(F.percentile("income", 0.5)).scalar()
-    return customers.select("customer_id", F.coalesce(F.col("income"), med).alias("income_filled"))
+    med = customers.agg(F.percentile(_number("income"), 0.5)).scalar()
+    return customers.select("customer_id", F.coalesce(_number("income"), med).alias("income_filled"))
+
+
+def _with_prediction(rows: DataFrame, feature: Column, label: Column, seed: int, num_trees: int,
+                     max_depth: int) -> DataFrame:
+    """``rows`` with ``_pred``, a forest's prediction of ``label`` from ``feature``.
+
+    The forest learns from the rows whose label is known. All rows are kept: a
+    missing feature counts as 0, and without any known label ``_pred`` is NULL."""
+    rows = rows.withColumns({"_feature": F.coalesce(feature, F.lit(0.0)), "_label": label})
+    train = rows.filter(F.col("_label").isNotNull()).select("_feature", "_label")
+    if train.isEmpty():
+        return rows.withColumn("_pred", F.lit(None).cast("double"))
+    forest = Pipeline(stages=[
+        VectorAssembler(inputCols=["_feature"], outputCol="_features"),
+        RandomForestRegressor(featuresCol="_features", labelCol="_label", predictionCol="_pred",
+                              numTrees=num_trees, maxDepth=max_depth, seed=seed)])
+    return forest.fit(train).transform(rows)
 
 
-def _forest(feature: str, label: str, seed: int, num_trees: int, max_depth: int) -> Pipeline:
-    return Pipeline(stages=[
-        VectorAssembler(inputCols=[feature], outputCol="_features", handleInvalid="skip"),
-        RandomForestRegressor(featuresCol="_features", labelCol=label, predictionCol="_pred",
-                              numTrees=num_trees, maxDepth=max_depth, seed=seed)])
+def _repair_age(customers: DataFrame, seed: int, num_trees: int, max_depth: int) -> DataFrame:
+    med = customers.agg(F.percentile(_number("income"), 0.5)).scalar()
+    known = F.when(valid_age(F.col("age")), F.col("age"))
+    scored = _with_prediction(customers, F.coalesce(_number("income"), med), known, seed, num_trees, max_depth)
+    drawn = clip(F.col("_pred") + gaussian_noise(F.col("customer_id"), 2.0, seed, "age"), F.lit(18.0), F.lit(100.0))
+    return scored.withColumn("age", F.coalesce("_label", drawn)).select(*customers.columns)
+
+
+def _repair_income(customers: DataFrame, seed: int, num_trees: int, max_depth: int) -> DataFrame:
+    bounds = customers.agg(F.percentile(_number("income"), F.array(F.lit(0.01), F.lit(0.99)))).scalar()
+    scored = _with_prediction(customers, F.col("age"), _number("income"), seed, num_trees, max_depth)
+    drawn = clip(F.col("_pred") + gaussian_noise(F.col("customer_id"), 1000.0, seed, "income"), bounds[0], bounds[1])
+    return scored.withColumn("income", F.coalesce("_label", drawn)).select(*customers.columns)
 
 
 def impute_age(customers: DataFrame, seed: int = 42, num_trees: int = 100, max_depth: int = 10) -> DataFrame:
     """Replace invalid ages (outside [18, 100) or NULL) by a forest prediction
     from median-filled income plus N(0, 2) noise, clipped to [18, 100]."""
-    base = customers.join(impute_income_median(customers), "customer_id")
-    ok = valid_age(F.col("age"))
-    train = base.filter(ok).select("income_filled", F.col("age").alias("label"))
-    model = _forest("income_filled", "label", seed, num_trees, max_depth).fit(train)
-    scored = model.transform(base.filter(~ok)).select(
-        "customer_id", clip(F.col("_pred") + gaussian_noise(F.col("customer_id"), 2.0, seed, "age"),
-                            F.lit(18.0), F.lit(100.0)).alias("age"))
-    kept = base.filter(ok).select("customer_id", "age")
-    return kept.unionByName(scored)
-
-
-def impute_income(customers: DataFrame, repaired_age: DataFrame, seed: int = 42,
-                  num_trees: int = 100, max_depth: int = 10) -> DataFrame:
-    """Fill NULL incomes by a forest prediction from the repaired age plus
+    return _repair_age(customers, seed, num_trees, max_depth).select("customer_id", "age")
+
+
+def impute_income(customers: DataFrame, seed: int = 42, num_trees: int = 100, max_depth: int = 10) -> DataFrame:
+    """Fill missing incomes by a forest prediction from the repaired age plus
     N(0, 1000) noise, clipped to the 1st-99th percentile of known incomes."""
-    base = customers.select("customer_id", "income").join(repaired_age, "customer_id")
-    known = F.col("income").isNotNull()
-    bounds = customers.agg(F.percentile("income", F.array(F.lit(0.01), F.lit(0.99)))).scalar()
-    train = base.filter(known).select("age", F.col("income").alias("label"))
-    model = _forest("age", "label", seed, num_trees, max_depth).fit(train)
-    scored = model.transform(base.filter(~known)).select(
-        "customer_id", clip(F.col("_pred") + gaussian_noise(F.col("customer_id"), 1000.0, seed, "income"),
-                            bounds[0], bounds[1]).alias("income"))
-    return base.filter(known).select("customer_id", "income").unionByName(scored)
+    aged = _repair_age(customers, seed, num_trees, max_depth)
+    return _repair_income(aged, seed, num_trees, max_depth).select("customer_id", "income")
 
 
 def clean_customers(customers: DataFrame, seed: int = 42, num_trees: int = 100,
                     max_depth: int = 10) -> DataFrame:
     """Member table with gender filled, invalid ages replaced and incomes
-    filled; kept values are unchanged."""
-    gender = impute_category(customers.select("customer_id", "gender"), "gender", seed=seed)
-    age = impute_age(customers, seed, num_trees, max_depth)
-    income = impute_income(customers, age, seed, num_trees, max_depth)
-    return gender.join(age, "customer_id").join(income, "customer_id") \
-        .select("customer_id", "gender", "age", "income")
+    filled; kept values are unchanged and every member has one row."""
+    rows = impute_category(customers.select("customer_id", "gender", "age", "income"), "gender", seed=seed)
+    return _repair_income(_repair_age(rows, seed, num_trees, max_depth), seed, num_trees, max_depth)

@@ -17,7 +17,7 @@ is cut from its lineage with ``checkpoint()`` in the shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promoscope.config import ensure_checkpoint_dir
@@ -55,46 +55,38 @@ def cascade_update(ev: DataFrame, mapping: DataFrame, key: str, new_key: str) ->
     return ev.join(m, F.col(key) == F.col("_old"), "left").select(*cols)
 
 
-def resolve_key_changes(current: DataFrame, changes: DataFrame, key: str, new_key: str, at: str,
-                        max_rounds: int = 64) -> DataFrame:
+def resolve_key_changes(current: DataFrame, changes: DataFrame, key: str, new_key: str, at: str) -> DataFrame:
     """Final fate of every changed id: (``key`` original id, ``final_id``,
     ``deleted``), for ids whose first applicable change exists.
 
     ``current`` holds the initial ids (one column ``key``); ``changes`` holds
     (``key``, ``new_key``, ``at``) rows, with repeats acting once. A change
-    applies when its id is current at its time; ``new_key`` NULL deletes."""
-    spark = changes.sparkSession
-    ensure_checkpoint_dir(spark)
-    ch = changes.select(F.col(key).alias("_from"), F.col(new_key).alias("_to"), F.col(at).alias("_at")) \
-        .filter(F.col("_from").isNotNull()).distinct()
-    # state: original id, current id, time since when it is current, alive flag
-    state = current.select(F.col(key).alias("orig")).distinct() \
-        .select("orig", F.col("orig").alias("cur"), F.lit(None).cast("timestamp").alias("since"),
-                F.lit(True).alias("alive"))
-    # ids that ever appear in a change; others can never move
-    movable = ch.select(F.col("_from").alias("orig")).distinct()
-    state = state.join(movable, "orig", "left_semi")
-    for _ in range(max_rounds):
-        nxt = state.filter("alive").join(ch, F.col("cur") == F.col("_from")) \
-            .filter(F.col("since").isNull() | (F.col("_at") > F.col("since")))
-        first = Window.partitionBy("orig").orderBy("_at", F.asc_nulls_first("_to"))
-        step = nxt.withColumn("_rn", F.row_number().over(first)).filter("_rn = 1") \
-            .select("orig", F.coalesce(F.col("_to"), F.col("cur")).alias("cur"),
-                    F.col("_at").alias("since"), F.col("_to").isNotNull().alias("alive"))
-        merged = state.join(step.select("orig", F.col("cur").alias("n_cur"), F.col("since").alias("n_since"),
-                                        F.col("alive").alias("n_alive")), "orig", "left") \
-            .select("orig", F.coalesce("n_cur", "cur").alias("cur"),
-                    F.coalesce("n_since", "since").alias("since"),
-                    F.coalesce("n_alive", "alive").alias("alive"),
-                    F.col("n_cur").isNotNull().alias("_moved"))
-        merged = merged.checkpoint()
-        if merged.filter("_moved").isEmpty():
-            state = merged.drop("_moved")
+    applies when its id is current at its time; ``new_key`` NULL deletes.
+
+    Every change has at most one successor, the next change of the id it leads
+    to. Chains of successors are followed by doubling: each pass halves what is
+    left, so a chain of n changes takes about log2(n) passes."""
+    ensure_checkpoint_dir(changes.sparkSession)
+    # of changes to one id at one time the first in order acts, deletions before all
+    ch = changes.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_from"), F.col(at).alias("_at")) \
+        .agg(F.array_min(F.collect_set(F.struct(F.col(new_key).isNotNull().alias("kept"), F.col(new_key).alias("to"))))["to"]
+             .alias("_to")).checkpoint()
+    later = ch.select(F.col("_from").alias("_to"), F.col("_at").alias("_next"))
+    after = ch.join(later, "_to").filter("_next > _at").groupBy("_from", "_at").agg(F.min("_next").alias("_next"))
+    jumps = ch.join(after, ["_from", "_at"], "left").select(
+        "_from", "_at", F.when(F.col("_next").isNull(), F.col("_from")).otherwise(F.col("_to")).alias("_end"),
+        F.coalesce("_next", "_at").alias("_end_at")).checkpoint()
+    while True:
+        onward = jumps.select(F.col("_from").alias("_end"), F.col("_at").alias("_end_at"), F.col("_end").alias("_far"),
+                              F.col("_end_at").alias("_far_at"))
+        ahead = jumps.join(onward, ["_end", "_end_at"]).select("_from", "_at", "_end_at", "_far", "_far_at").checkpoint()
+        jumps = ahead.select("_from", "_at", F.col("_far").alias("_end"), F.col("_far_at").alias("_end_at"))
+        if ahead.filter("_far_at <> _end_at").isEmpty():
             break
-        state = merged.drop("_moved")
-    return state.filter(F.col("since").isNotNull()) \
-        .select(F.col("orig").alias(key), F.when(F.col("alive"), F.col("cur")).alias("final_id"),
-                (~F.col("alive")).alias("deleted"))
+    first = current.select(F.col(key).alias("_from")).distinct().join(ch, "_from").groupBy("_from").agg(F.min("_at").alias("_at"))
+    last = ch.select(F.col("_from").alias("_end"), F.col("_at").alias("_end_at"), F.col("_to").alias("final_id"))
+    return first.join(jumps, ["_from", "_at"]).join(last, ["_end", "_end_at"]) \
+        .select(F.col("_from").alias(key), "final_id", F.col("final_id").isNull().alias("deleted"))
 
 
 def cascade_member_changes(processed: DataFrame, customers: DataFrame,

@@ -69,8 +69,7 @@ def impute_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing incomes filled by a forest prediction on repaired age plus noise."""
-    cu = Tables(spark, data_dir).customers
-    return I.impute_income(cu, I.impute_age(cu))
+    return I.impute_income(Tables(spark, data_dir).customers)
 
 
 # ---------------------------------------------------------------- integrity
@@ -83,20 +82,20 @@ def orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cascade_member_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply member changes to the processed events and member table; store
-    both and return the events."""
+    both, the events as catalog table ``processed_events``, and return the events."""
     t = Tables(spark, data_dir)
     ev, members = G.cascade_member_changes(processed(spark, data_dir), t.customers, t.member_changes)
     save_table(members, "members_after_changes")
-    return save_table(ev, "events_after_member_changes")
+    return save_table(ev, PROCESSED_EVENTS_TABLE)
 
 
 def cascade_offer_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply offer revisions to the processed events and offer table; store
-    both and return the events."""
+    both, the events as catalog table ``processed_events``, and return the events."""
     t = Tables(spark, data_dir)
     ev, offers = G.cascade_offer_revisions(processed(spark, data_dir), t.offers, t.offer_revisions)
     save_table(offers, "offers_after_revisions")
-    return save_table(ev, "events_after_offer_revisions")
+    return save_table(ev, PROCESSED_EVENTS_TABLE)
 
 
 def payload_quality(spark: SparkSession, data_dir: str) -> DataFrame:
