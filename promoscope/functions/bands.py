@@ -82,3 +82,16 @@ def band_rank(label: Column, scheme: str, measure: str) -> Column:
     """Ordinal of a band label (1 = lowest) for sorting; NULL for no band."""
     order = band_order(scheme, measure)
     return F.array_position(F.array(*[F.lit(b) for b in order]), label).cast("int")
+
+
+def equal_width_bin(x: Column, lo: Column, hi: Column, bins: int) -> Column:
+    """Number, from 1, of the bin of ``x`` among ``bins`` equal ones over [lo, hi].
+
+    Bin b begins at ``lo + (b - 1) * ((hi - lo) / bins)``; ``x`` lies in the last one
+    that begins at or below it. The quotient alone can be off by one at an edge,
+    so it is compared with the edges. One bin holds everything if lo = hi."""
+    width = (hi - lo) / bins
+    guess = F.least(F.floor((x - lo) / width) + 1, F.lit(bins))
+    found = F.when(x < lo + (guess - 1) * width, guess - 1) \
+        .when((guess < bins) & (x >= lo + guess * width), guess + 1).otherwise(guess)
+    return F.when(hi > lo, found).otherwise(F.lit(1)).cast("int")

@@ -10,8 +10,8 @@ for structure.
 
 Accepted tokens: single- or double-quoted strings with backslash escapes,
 Python numbers (sign, underscores, exponent, ``5.`` and ``.5``), ``None``,
-``True`` and ``False``. A trailing comma is allowed. Nested containers are
-not read; text holding them counts as unreadable.
+``True`` and ``False``. A trailing comma is allowed. Values may also be lists,
+tuples, dicts or sets, up to three deep; they are passed over.
 """
 
 from __future__ import annotations
@@ -27,7 +27,10 @@ STRING_RE = f"(?:{_SQ}|{_DQ})"
 _DIGITS = r"\d(?:_?\d)*+"
 NUMBER_RE = rf"[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?"
 _SCALAR = rf"(?:{STRING_RE}|{NUMBER_RE}|None|True|False)"
-_PAIR = rf"{_SCALAR}\s*+:\s*+{_SCALAR}"
+_NESTED = _SCALAR
+for _ in range(3):
+    _NESTED = rf"(?:{_SCALAR}|[\[({{](?:{_NESTED}|[\s,:])*+[\])}}])"
+_PAIR = rf"{_SCALAR}\s*+:\s*+{_NESTED}"
 
 #: Whole text is one flat dict literal.
 DICT_RE = rf"^\s*+\{{\s*+(?:{_PAIR}(?:\s*+,\s*+{_PAIR})*+\s*+,?)?\s*+\}}\s*+$"
@@ -73,7 +76,8 @@ def number_entry(text: Column, key: str) -> Column:
     """Number held by the ``key`` entry of a flat dict literal: a numeric
     literal or numeric text; NULL for anything else or a missing key."""
     token = F.regexp_extract(text, _key_prefix(key) + f"({_SCALAR})", 1)
-    return F.regexp_replace(token, r"""^['"]|['"]$|_""", "").try_cast("double")
+    text = F.regexp_replace(token, r"""^['"]|['"]$""", "")
+    return F.when(text.rlike(rf"^\s*{NUMBER_RE}\s*$"), F.replace(text, F.lit("_"), F.lit("")).try_cast("double"))
 
 
 def string_list(text: Column) -> Column:

@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from promoscope.functions.bands import equal_width_bin
 from promoscope.operators.response import equal_width_histogram
 
 
@@ -124,15 +125,11 @@ def density_grid(df: DataFrame, x: str, y: str, bins: int = 20) -> DataFrame:
         .filter(F.col("_x").isNotNull() & F.col("_y").isNotNull())
     lims = data.agg(F.min("_x"), F.max("_x"), F.min("_y"), F.max("_y"))
 
-    def bucket(v: str, lo, hi):
-        return F.when(hi > lo, F.least(F.floor((F.col(v) - lo) / ((hi - lo) / bins)) + 1, F.lit(bins))) \
-            .otherwise(F.lit(1)).cast("int")
-
     xlo = lims.select(F.col("min(_x)")).scalar()
     xhi = lims.select(F.col("max(_x)")).scalar()
     ylo = lims.select(F.col("min(_y)")).scalar()
     yhi = lims.select(F.col("max(_y)")).scalar()
-    return data.groupBy(bucket("_x", xlo, xhi).alias(f"{x}_bin"), bucket("_y", ylo, yhi).alias(f"{y}_bin")) \
+    return data.groupBy(equal_width_bin(F.col("_x"), xlo, xhi, bins).alias(f"{x}_bin"), equal_width_bin(F.col("_y"), ylo, yhi, bins).alias(f"{y}_bin")) \
         .agg(F.count(F.lit(1)).alias("n"))
 
 

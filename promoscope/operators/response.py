@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from promoscope.functions.bands import band
+from promoscope.functions.bands import band, equal_width_bin
 from promoscope.functions.metrics import COMPLETED, RECEIVED, VIEWED, ratio_pct, round_half_up
 from promoscope.operators.offers import lookup_offers
 
@@ -90,8 +90,7 @@ def equal_width_histogram(dist: DataFrame, value: str, weight: str | None, bins:
     hi = data.agg(F.max("_x")).scalar()
     spread = hi > lo
     width = (hi - lo) / bins
-    b = F.when(spread, F.least(F.floor((F.col("_x") - lo) / width) + 1, F.lit(bins))).otherwise(F.lit(1))
-    counts = data.groupBy(b.cast("int").alias("bin")).agg(F.sum("_w").alias("_n"))
+    counts = data.groupBy(equal_width_bin(F.col("_x"), lo, hi, bins).alias("bin")).agg(F.sum("_w").alias("_n"))
     edges = data.agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > 0).select(
         F.explode(F.sequence(F.lit(1), F.when(spread, F.lit(bins)).otherwise(F.lit(1)))).alias("bin"))
     start = F.when(spread, lo + (F.col("bin") - 1) * width).otherwise(lo)

@@ -22,10 +22,14 @@ def processed_location(spark: SparkSession, data_dir: str) -> str:
     """Folder of the stored processed events of the folder's raw log and
     offer portfolio, processing them first if this version is not stored."""
     t = Tables(spark, data_dir)
-    _, location = stored_once(spark, PROCESSED_EVENTS_TABLE,
-                              [table_file(data_dir, "reward_events"), table_file(data_dir, "reward_offers")],
-                              lambda: E.processed_events(t.events, t.offers))
-    return location
+    log = table_file(data_dir, "reward_events")
+
+    def flagged() -> DataFrame:
+        # the flag needs the events several times; parsed rows are cheap to read again, payload text is not
+        parsed, _ = stored_once(spark, "parsed_events", [log], lambda: E.parse_event_payloads(t.events))
+        return E.flag_completions(parsed, t.offers)
+
+    return stored_once(spark, PROCESSED_EVENTS_TABLE, [log, table_file(data_dir, "reward_offers")], flagged)[1]
 
 
 def processed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -655,7 +655,7 @@ AGE_HISTOGRAM_SQL = """
 WITH d AS (SELECT CAST(age AS DOUBLE) AS x FROM reward_customers WHERE age IS NOT NULL),
 s AS (SELECT min(x) AS lo, max(x) AS hi, count(*) AS rows_ FROM d),
 b AS (
-    SELECT CASE WHEN s.hi > s.lo THEN least(CAST(floor((d.x - s.lo) / ((s.hi - s.lo) / 50)) AS BIGINT) + 1, 50)
+    SELECT CASE WHEN s.hi > s.lo THEN 1 + len(list_filter(range(1, 50), lambda k: d.x >= s.lo + k * ((s.hi - s.lo) / 50)))
                 ELSE 1 END AS bin
     FROM d, s
 ), c AS (SELECT bin, count(*) AS n FROM b GROUP BY bin),
@@ -693,9 +693,9 @@ AGE_INCOME_DENSITY_SQL = """
 WITH d AS (SELECT CAST(age AS DOUBLE) AS a, CAST(income AS DOUBLE) AS i FROM reward_customers
            WHERE age IS NOT NULL AND income IS NOT NULL),
 s AS (SELECT min(a) AS alo, max(a) AS ahi, min(i) AS ilo, max(i) AS ihi FROM d)
-SELECT CAST(CASE WHEN ahi > alo THEN least(CAST(floor((a - alo) / ((ahi - alo) / 20)) AS BIGINT) + 1, 20)
+SELECT CAST(CASE WHEN ahi > alo THEN 1 + len(list_filter(range(1, 20), lambda k: a >= alo + k * ((ahi - alo) / 20)))
                  ELSE 1 END AS INTEGER) AS age_bin,
-       CAST(CASE WHEN ihi > ilo THEN least(CAST(floor((i - ilo) / ((ihi - ilo) / 20)) AS BIGINT) + 1, 20)
+       CAST(CASE WHEN ihi > ilo THEN 1 + len(list_filter(range(1, 20), lambda k: i >= ilo + k * ((ihi - ilo) / 20)))
                  ELSE 1 END AS INTEGER) AS income_bin,
        count(*) AS n
 FROM d, s GROUP BY ALL
@@ -782,7 +782,7 @@ RESPONSE_HISTOGRAM_SQL = PROCESSED_EVENTS_CTE + """
     WHERE r.event = 'offer received' AND c.event = 'offer completed'
 ), s AS (SELECT min(x) AS lo, max(x) AS hi, count(*) AS rows_ FROM d),
 b AS (
-    SELECT CASE WHEN s.hi > s.lo THEN least(CAST(floor((d.x - s.lo) / ((s.hi - s.lo) / 50)) AS BIGINT) + 1, 50)
+    SELECT CASE WHEN s.hi > s.lo THEN 1 + len(list_filter(range(1, 50), lambda k: d.x >= s.lo + k * ((s.hi - s.lo) / 50)))
                 ELSE 1 END AS bin
     FROM d, s
 ), c AS (SELECT bin, count(*) AS n FROM b GROUP BY bin),

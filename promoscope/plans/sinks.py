@@ -8,8 +8,8 @@ Derived tables that many reports read (the processed event log, the repaired
 members) are computed once per version of their inputs and stored: reports
 then scan the stored Parquet instead of re-parsing the raw log, and a lost
 executor re-reads stored files instead of recomputing the lineage. The
-version of an input is its modification time, byte length and file count as
-the file system reports them, so a changed input is processed again.
+version of an input is the path, byte length and modification time of each of
+its files, so a changed input is processed again.
 """
 
 from __future__ import annotations
@@ -38,9 +38,13 @@ def save_table(df: DataFrame, name: str) -> DataFrame:
 
 
 def publish_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Point catalog table ``name`` at the Parquet files in ``location``."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=location, source="parquet")
+    """Point catalog table ``name`` at the Parquet files in ``location``. An
+    existing table moves there in one step, so readers always find it."""
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=location, source="parquet")
     return spark.table(name)
 
 
@@ -50,17 +54,18 @@ def _write(df: DataFrame, location: str) -> str:
 
 
 def input_version(spark: SparkSession, paths: list[str]) -> tuple:
-    """(path, modification time, bytes, files) of each input path."""
+    """(path, bytes, modification time) of every file under the input paths."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     out = []
     for p in paths:
         path = jvm.org.apache.hadoop.fs.Path(p)
         fs = path.getFileSystem(conf)
-        summary = fs.getContentSummary(path)
-        out.append((p, int(fs.getFileStatus(path).getModificationTime()),
-                    int(summary.getLength()), int(summary.getFileCount())))
-    return tuple(out)
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(out))
 
 
 def stored_once(spark: SparkSession, name: str, inputs: list[str],

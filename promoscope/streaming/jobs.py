@@ -25,7 +25,7 @@ from promoscope.operators.events import PROCESSED_COLUMNS, covered_days, parse_e
 from promoscope.sources.tables import RAW_EVENTS_SCHEMA
 
 
-def read_event_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def read_event_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 100) -> DataFrame:
     """Raw events as a stream of the Parquet files landing in ``landing_dir``,
     oldest file first."""
     return spark.readStream.schema(RAW_EVENTS_SCHEMA).option("maxFilesPerTrigger", files_per_batch) \
@@ -40,7 +40,7 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 # ---------------------------------------------------------------- processed events
 
 def start_process_events(spark: SparkSession, landing_dir: str, offers: DataFrame, out_dir: str,
-                         checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+                         checkpoint_dir: str, available_now: bool = True, files_per_batch: int = 100) -> StreamingQuery:
     """Append parsed events to the processed events store, batch by batch.
 
     The store keeps three append-only parts: rows whose flag can never change
@@ -61,7 +61,7 @@ def start_process_events(spark: SparkSession, landing_dir: str, offers: DataFram
         covered_days(parsed, offers).write.mode("overwrite").parquet(os.path.join(out_dir, "windows", part))
         parsed.unpersist()
 
-    writer = read_event_stream(spark, landing_dir).writeStream.foreachBatch(write_batch) \
+    writer = read_event_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(write_batch) \
         .option("checkpointLocation", checkpoint_dir)
     return _run(writer, available_now)
 
@@ -81,11 +81,11 @@ def read_processed_events(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- daily funnel
 
 def start_daily_funnel(spark: SparkSession, landing_dir: str, offers: DataFrame, out_dir: str,
-                       checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+                       checkpoint_dir: str, available_now: bool = True, files_per_batch: int = 100) -> StreamingQuery:
     """Keep stage counts per (day, offer type) current; late rows update
     their own day. The state holds one row per (day, offer type); after each
     batch the whole (small) result is written as a new snapshot."""
-    ev = parse_event_payloads(read_event_stream(spark, landing_dir)) \
+    ev = parse_event_payloads(read_event_stream(spark, landing_dir, files_per_batch)) \
         .join(offers.select("offer_id", "offer_type"), "offer_id")
     counts = ev.groupBy("day", "offer_type").agg(
         F.count_if(F.col("event") == RECEIVED).alias("total_sent"),
@@ -102,26 +102,27 @@ def start_daily_funnel(spark: SparkSession, landing_dir: str, offers: DataFrame,
 
 def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
     """The most recent complete snapshot written under ``out_dir``."""
-    snaps = sorted(d for d in os.listdir(out_dir)
-                   if d.startswith("snapshot=") and os.path.exists(os.path.join(out_dir, d, "_SUCCESS")))
-    return spark.read.parquet(os.path.join(out_dir, snaps[-1]))
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/snapshot=*/_SUCCESS")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return spark.read.parquet(max(f.getPath().getParent().toString() for f in files))
 
 
 # ---------------------------------------------------------------- reach by type
 
 def start_reach_by_type(spark: SparkSession, landing_dir: str, offers: DataFrame, out_dir: str,
-                        checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+                        checkpoint_dir: str, available_now: bool = True, files_per_batch: int = 100) -> StreamingQuery:
     """Keep distinct members per offer type and stage current. Each
     (offer type, stage, member) is kept once in the deduplication state and
-    then counted, so a member seen again adds nothing."""
-    ev = parse_event_payloads(read_event_stream(spark, landing_dir)) \
+    then counted, so a member seen again adds nothing. Rows without a member
+    count nobody, but their offer type is listed."""
+    ev = parse_event_payloads(read_event_stream(spark, landing_dir, files_per_batch)) \
         .join(offers.select("offer_id", "offer_type"), "offer_id") \
-        .filter(F.col("customer_id").isNotNull() & F.col("event").isin(RECEIVED, VIEWED, COMPLETED)) \
+        .filter(F.col("event").isin(RECEIVED, VIEWED, COMPLETED)) \
         .select("offer_type", "event", "customer_id").dropDuplicates(["offer_type", "event", "customer_id"])
     counts = ev.groupBy("offer_type").agg(
-        F.count_if(F.col("event") == RECEIVED).alias("total_sent"),
-        F.count_if(F.col("event") == VIEWED).alias("total_viewed"),
-        F.count_if(F.col("event") == COMPLETED).alias("total_completed"))
+        F.count_if((F.col("event") == RECEIVED) & F.col("customer_id").isNotNull()).alias("total_sent"),
+        F.count_if((F.col("event") == VIEWED) & F.col("customer_id").isNotNull()).alias("total_viewed"),
+        F.count_if((F.col("event") == COMPLETED) & F.col("customer_id").isNotNull()).alias("total_completed"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"snapshot={batch_id:012d}"))
@@ -134,14 +135,14 @@ def start_reach_by_type(spark: SparkSession, landing_dir: str, offers: DataFrame
 # ---------------------------------------------------------------- member spend
 
 def start_customer_spend(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, files_per_batch: int = 100) -> StreamingQuery:
     """Keep each member's spend total current by merging changed members.
 
     The streaming state holds one running total per member; each batch emits
     only the members whose totals changed, stored under the batch's folder.
     ``read_customer_spend`` merges them: a member's current row is the one
     from the latest batch that changed it."""
-    ev = parse_event_payloads(read_event_stream(spark, landing_dir)) \
+    ev = parse_event_payloads(read_event_stream(spark, landing_dir, files_per_batch)) \
         .filter(F.col("customer_id").isNotNull())
     totals = ev.groupBy("customer_id").agg(
         F.sum(F.col("amount").cast("decimal(30,8)")).alias("_sum"), F.count("amount").alias("n_transactions"))
