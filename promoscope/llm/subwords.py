@@ -32,6 +32,8 @@ UNITS = (
 #: Words remembered by a task, about 200 bytes each.
 WORDS_REMEMBERED = 500_000
 NEVER = 1 << 60
+#: Tables in use by this Python worker, by model file: its next task finds the words of the last one.
+_in_use: dict[str, Pieces] = {}
 
 
 class Pieces:
@@ -137,6 +139,13 @@ class Pieces:
         return b"".join(map(self.data.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
+def _table_in_use(model_file: str, loaded: Pieces) -> Pieces:
+    kept = _in_use.get(model_file)
+    if kept is None or kept.ids != loaded.ids:
+        kept = _in_use[model_file] = loaded
+    return kept
+
+
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
     """(doc_id, piece_ids, n_pieces, exact) of every row of ``docs(doc_id, text)``.
 
@@ -146,9 +155,10 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     which stands for a space. NULL and empty texts have no ids and are exact;
     repeated rows come back as often as they went in; other columns are ignored.
     """
-    pieces = Pieces(model_file)
+    loaded = Pieces(model_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = _table_in_use(model_file, loaded)
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             ids = [pieces.encode(t) for t in texts]
