@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from promoscope.llm.tokens import in_parts
+
 #: What a text without letters gets.
 UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -110,7 +112,7 @@ def learn(labelled: DataFrame, docs_per_language: int = 2000, slots: int = 1 <<
     number = {lang: k for k, lang in enumerate(languages)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 for grams in _grams(text):
                     values, times = np.unique(grams, return_counts=True)
@@ -140,7 +142,7 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     in and other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             found = [filters.identify(t) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x[0] for x in found], pa.string()),
                                               pa.array([x[1] for x in found], pa.float64())],
@@ -157,7 +159,7 @@ def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             found = (filters.identify(t) for t in batch.column(at).to_pylist())
             yield batch.filter(pa.array([lang != UNDETERMINED and score >= min_score for lang, score in found], pa.bool_()))
 

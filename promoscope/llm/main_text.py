@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promoscope.llm.tokens import in_parts
+
 LABELS = ("main", "other", "frame")
 #: Marks an element of a training page, and all inside it, as main or other.
 LABEL = "data-label"
@@ -196,7 +198,7 @@ def extract(pages: DataFrame, model: PageModel) -> DataFrame:
     come back as often as they went in; other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = [model.main_text(p) for p in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                                               pa.array(list(map(len, texts)), pa.int64())], ["page_id", "url", "text", "n_chars"])

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promoscope.llm.storage import stored
-from promoscope.llm.tokens import Texts
+from promoscope.llm.tokens import Texts, in_parts
 
 GRAM = 48
 #: Low bits of an ordering key that hold a place; a text may have up to this many bytes.
@@ -227,7 +227,7 @@ def remove_repeats(docs: DataFrame, size: int = 400) -> DataFrame:
     joined = keyed.join(spans, F.col("doc_id").eqNullSafe(F.col("s_doc")) & (F.col("text_hash") == F.col("s_hash")), "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = batch.column(1).cast(pa.binary()).to_pylist()
             results = [_cut(t or b"", batch.column(2)[i].values, batch.column(3)[i].values, size) for i, t in enumerate(texts)]
             yield pa.RecordBatch.from_arrays(

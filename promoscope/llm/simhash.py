@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from promoscope.llm.components import connected_components
 from promoscope.llm.storage import stored
+from promoscope.llm.tokens import in_parts
 
 #: Shingles hashed before their bits are counted; bounds a task's memory on very long texts.
 HASHES_AT_ONCE = 1 << 16
@@ -52,7 +53,7 @@ def fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """(doc_id, fingerprint as a signed long) of every row of ``docs(doc_id, text)``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             prints = [fingerprint(t, shingle_words) for t in batch.column(1).cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.array(prints, np.uint64).view(np.int64))], ["doc_id", "fingerprint"])

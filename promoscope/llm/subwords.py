@@ -18,6 +18,8 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
+from promoscope.llm.tokens import in_parts
+
 #: Stands for a space inside pieces.
 SPACE = "▁"
 LETTER = "[^\\W_²]"
@@ -159,7 +161,7 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _table_in_use(model_file, loaded)
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = [t or "" for t in batch.column(1).to_pylist()]
             ids = [pieces.encode(t) for t in texts]
             sizes = np.fromiter(map(len, ids), np.int32, len(ids))

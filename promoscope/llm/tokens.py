@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -23,6 +23,13 @@ def _power(n: int, kind: str) -> np.ndarray:
     return _powers[kind][:n]
 
 
+def in_parts(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most ``rows`` at a time, so that a task turns few texts into Python objects at once."""
+    for batch in batches:
+        for k in range(0, len(batch), rows):
+            yield batch.slice(k, rows)
+
+
 def mixed(hashes: np.ndarray) -> np.ndarray:
     """Spread a sum-like hash over all 64 bits."""
     hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
