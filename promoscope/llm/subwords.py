@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -34,16 +36,14 @@ UNITS = (
 #: Words remembered by a task, about 200 bytes each.
 WORDS_REMEMBERED = 500_000
 NEVER = 1 << 60
-#: Tables in use by this Python worker, by model file: its next task finds the words of the last one.
-_in_use: dict[str, Pieces] = {}
 
 
 class Pieces:
     """The piece table of a byte-pair model with byte fallback."""
 
-    def __init__(self, model_file: str):
-        """Read the table of a SentencePiece model file."""
-        model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    def __init__(self, model: bytes):
+        """Read the table from the content of a SentencePiece model file."""
+        model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.ids: dict[str, int] = {}
         self.byte_ids = [0] * 256
         #: What each id stands for.
@@ -141,11 +141,10 @@ class Pieces:
         return b"".join(map(self.data.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
-def _table_in_use(model_file: str, loaded: Pieces) -> Pieces:
-    kept = _in_use.get(model_file)
-    if kept is None or kept.ids != loaded.ids:
-        kept = _in_use[model_file] = loaded
-    return kept
+@lru_cache(maxsize=1)
+def _table_in_use(model: bytes) -> Pieces:
+    """The table of this Python worker, whose next task finds the words of the last one."""
+    return Pieces(model)
 
 
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
@@ -157,10 +156,10 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     which stands for a space. NULL and empty texts have no ids and are exact;
     repeated rows come back as often as they went in; other columns are ignored.
     """
-    loaded = Pieces(model_file)
+    model = Path(model_file).read_bytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _table_in_use(model_file, loaded)
+        pieces = _table_in_use(model)
         for batch in in_parts(batches):
             texts = [t or "" for t in batch.column(1).to_pylist()]
             ids = [pieces.encode(t) for t in texts]
