@@ -219,21 +219,17 @@ def daily_completions(processed: DataFrame, offers: DataFrame, series: str,
     """Completions per (day, series value), zero-filled over the days that have
     a completion and the series values completed on some day.
 
-    Counts are pivoted to one row per day with one column per series value
-    (the values come from the offer portfolio, so their number is bounded by
-    the portfolio, not by the log), then unpivoted back to long form."""
+    The log is read once, for the counts. Zeros are filled in from those, whose
+    number is bounded by the campaign's days and the offer portfolio."""
     ev = valid_events(processed) if valid_only else processed
     done = join_offers(ev.filter(F.col("event") == COMPLETED), offers) \
         .withColumn("reward", F.col("offer_reward"))
-    wide = done.groupBy("day").pivot(series).agg(F.count(F.lit(1)))
-    value_cols = [c for c in wide.columns if c != "day"]
-    series_type = done.schema[series].dataType
-    if not value_cols:
-        return done.select("day", series, F.lit(0).cast("long").alias("completions")).limit(0)
-    long = wide.unpivot("day", value_cols, series, "completions")
-    return long.select(
-        "day", F.col(series).cast(series_type).alias(series),
-        F.coalesce(F.col("completions"), F.lit(0)).cast("long").alias("completions"))
+    counts = done.filter(F.col(series).isNotNull()).groupBy("day", series).agg(F.count(F.lit(1)).alias("n"))
+    everywhere = F.collect_set(series).over(Window.partitionBy(F.lit(0)))
+    by_day = counts.withColumn("_values", everywhere).groupBy("day").agg(
+        F.first("_values").alias("_values"), F.map_from_entries(F.collect_list(F.struct(series, "n"))).alias("_counts"))
+    return by_day.select("day", "_counts", F.explode("_values").alias(series)).select(
+        "day", series, F.coalesce(F.col("_counts")[F.col(series)], F.lit(0)).cast("long").alias("completions"))
 
 
 def completion_share_by_type(processed: DataFrame, offers: DataFrame) -> DataFrame:
