@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from promoscope.functions.bands import band, band_rank
 from promoscope.functions.metrics import COMPLETED, RECEIVED, VIEWED, money_sum, ratio_pct, round_half_up
 from promoscope.operators.events import valid_events
-from promoscope.operators.funnel import drop_unsent, with_rates
+from promoscope.operators.funnel import drop_unsent, with_rates, zero_filled
 from promoscope.operators.offers import join_offers, lookup_offers, offer_channels
 
 FUNNEL_COLUMNS = ["total_sent", "total_viewed", "total_completed",
@@ -145,14 +145,9 @@ def offer_preferences(processed: DataFrame, customers: DataFrame, offers: DataFr
         band(F.col("age"), "demographic", "age").alias("age_group"),
         band(F.col("income"), "demographic", "income").alias("income_group"), "offer_type", "n") \
         .filter(F.col("age_group").isNotNull() & F.col("income_group").isNotNull())
-    wide = cells.groupBy("age_group", "income_group").pivot("offer_type").agg(F.sum("n"))
-    types = [c for c in wide.columns if c not in ("age_group", "income_group")]
-    if not types:
-        return cells.select("age_group", "income_group", "offer_type",
-                            F.lit(0).cast("long").alias("completions"),
-                            F.lit(None).cast("double").alias("share_pct")).limit(0)
-    long = wide.unpivot(["age_group", "income_group"], types, "offer_type", "completions") \
-        .withColumn("completions", F.coalesce(F.col("completions"), F.lit(0)).cast("long"))
+    counts = cells.filter(F.col("offer_type").isNotNull()) \
+        .groupBy("age_group", "income_group", "offer_type").agg(F.sum("n").alias("n"))
+    long = zero_filled(counts, ["age_group", "income_group"], "offer_type")
     cell_total = F.sum("completions").over(Window.partitionBy("age_group", "income_group"))
     return long.select("age_group", "income_group", "offer_type", "completions",
                        ratio_pct(F.col("completions"), cell_total).alias("share_pct"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promoscope.functions.metrics import COMPLETED, RECEIVED, VIEWED, count_kind, ratio_pct
@@ -72,3 +72,16 @@ def reach(df: DataFrame, by: Sequence[str], on_zero: float | None = None) -> Dat
 def drop_unsent(report: DataFrame) -> DataFrame:
     """Keep groups with at least one receipt."""
     return report.filter(F.col("total_sent") > 0)
+
+
+def zero_filled(counts: DataFrame, keys: list[str], series: str) -> DataFrame:
+    """(keys..., series, completions): ``counts(keys..., series, n)`` with a zero
+    wherever a key lacks a series value that another key has.
+
+    ``counts`` must be small, such as days by offer types: its series values are
+    gathered in one place."""
+    everywhere = F.collect_set(series).over(Window.partitionBy(F.lit(0)))
+    by_key = counts.withColumn("_values", everywhere).groupBy(*keys).agg(
+        F.first("_values").alias("_values"), F.map_from_entries(F.collect_list(F.struct(series, "n"))).alias("_counts"))
+    return by_key.select(*keys, "_counts", F.explode("_values").alias(series)).select(
+        *keys, series, F.coalesce(F.col("_counts")[F.col(series)], F.lit(0)).cast("long").alias("completions"))

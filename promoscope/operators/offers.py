@@ -20,7 +20,7 @@ from promoscope.functions.metrics import (
     COMPLETED, days_label, dollar_label, money_sum, ratio_pct, round_half_up,
 )
 from promoscope.operators.events import valid_events
-from promoscope.operators.funnel import drop_unsent, funnel, reach, with_rates
+from promoscope.operators.funnel import drop_unsent, funnel, reach, with_rates, zero_filled
 
 FUNNEL_COLUMNS = ["total_sent", "total_viewed", "total_completed",
                   "view_rate", "completion_rate", "success_rate"]
@@ -219,17 +219,12 @@ def daily_completions(processed: DataFrame, offers: DataFrame, series: str,
     """Completions per (day, series value), zero-filled over the days that have
     a completion and the series values completed on some day.
 
-    The log is read once, for the counts. Zeros are filled in from those, whose
-    number is bounded by the campaign's days and the offer portfolio."""
+    The log is read once, for the counts."""
     ev = valid_events(processed) if valid_only else processed
     done = join_offers(ev.filter(F.col("event") == COMPLETED), offers) \
         .withColumn("reward", F.col("offer_reward"))
     counts = done.filter(F.col(series).isNotNull()).groupBy("day", series).agg(F.count(F.lit(1)).alias("n"))
-    everywhere = F.collect_set(series).over(Window.partitionBy(F.lit(0)))
-    by_day = counts.withColumn("_values", everywhere).groupBy("day").agg(
-        F.first("_values").alias("_values"), F.map_from_entries(F.collect_list(F.struct(series, "n"))).alias("_counts"))
-    return by_day.select("day", "_counts", F.explode("_values").alias(series)).select(
-        "day", series, F.coalesce(F.col("_counts")[F.col(series)], F.lit(0)).cast("long").alias("completions"))
+    return zero_filled(counts, ["day"], series)
 
 
 def completion_share_by_type(processed: DataFrame, offers: DataFrame) -> DataFrame:
