@@ -33,8 +33,10 @@ UNITS = (
     (re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+"), re.compile(f"[^{SPACE}]{SPACE}")),
     (re.compile(r"(?s).+"), re.compile(r"(?!)")),
 )
-#: Words remembered by a task, about 200 bytes each.
-WORDS_REMEMBERED = 500_000
+#: Words in each half of a worker's memory of encoded words, about 200 bytes each.
+WORDS_REMEMBERED = 150_000
+#: Pairs of neighbouring pieces whose check is remembered.
+PAIRS_REMEMBERED = 300_000
 NEVER = 1 << 60
 
 
@@ -66,11 +68,18 @@ class Pieces:
         self.ends: dict[str, tuple[list[tuple[str, int]], list[tuple[str, int]]]] = {}
         for piece in sorted(self.rank, key=len):
             self._add_ends(piece)
-        #: Every end of such a piece, and whether it is one itself.
-        self.tails = {piece[k:]: piece[k:] in self.ends for piece in self.ends for k in range(len(piece))}
+        #: The pieces that merges lead to; they are called by their number here.
+        self.parts = list(self.ends)
+        number = {piece: k for k, piece in enumerate(self.parts)}
+        #: The number of every end of such a piece, or -1 if it is none itself.
+        self.tails = {piece[k:]: number.get(piece[k:], -1) for piece in self.parts for k in range(len(piece))}
         self.unit = next(unit for unit, crossing in UNITS if not any(map(crossing.search, self.rank)))
+        #: Words encoded lately. Once full, they take the place of ``older``, from
+        #: which words in use come back, so common words stay and rare ones go.
         self.words: dict[str, tuple[int, ...]] = {}
-        self.boundaries: dict[tuple[str, str], bool] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
+        #: Whether two parts can be neighbours, by both their numbers in one.
+        self.boundaries: dict[int, bool] = {}
 
     def _add_ends(self, piece: str) -> None:
         """Find the two halves whose merge makes ``piece``, if there are any; shorter pieces are known."""
@@ -99,41 +108,48 @@ class Pieces:
 
     def encode_word(self, word: str) -> tuple[int, ...]:
         """Ids of one stretch of text; characters without a piece become bytes."""
-        tails, boundaries = self.tails, self.boundaries
-        last = [""]
+        tails, boundaries, parts = self.tails, self.boundaries, self.parts
+        last = [-1]  # the part that ends at each place; -1 for a character without a piece
         for end in range(1, len(word) + 1):
-            found = word[end - 1]
+            found = tails.get(word[end - 1], -1)
             for start in range(end - 1, -1, -1):
-                piece = word[start:end]
-                is_piece = tails.get(piece)
-                if is_piece is None:
+                part = tails.get(word[start:end])
+                if part is None:
+                    break
+                if part >= 0:
+                    before = last[start]
+                    if before >= 0:
+                        pair = before << 32 | part
+                        fits = boundaries.get(pair)
+                        if fits is None:
+                            fits = boundaries[pair] = self._apart(parts[before], parts[part])
+                        if not fits:
+                            continue
+                    found = part
                     break
-                if is_piece:
-                    pair = last[start], piece
-                    fits = boundaries.get(pair)
-                    if fits is None:
-                        fits = boundaries[pair] = pair[0] not in self.ends or self._apart(*pair)
-                    if fits:
-                        found = piece
-                        break
             last.append(found)
         path, end = [], len(word)
         while end:
-            path.append(last[end])
-            end -= len(last[end])
-        return tuple(chain.from_iterable(
-            (self.ids[p],) if p in self.ids else [self.byte_ids[b] for b in p.encode()] for p in reversed(path)))
+            part = last[end]
+            if part >= 0:
+                path.append(self.ids[parts[part]])
+                end -= len(parts[part])
+            else:
+                end -= 1
+                path.extend(self.byte_ids[b] for b in reversed(word[end].encode()))
+        return tuple(reversed(path))
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text; a space is put before it and every space counts."""
         if not text:
             return np.zeros(0, np.int32)
         if len(self.words) > WORDS_REMEMBERED:
-            self.words.clear()
+            self.older, self.words = self.words, {}
+        if len(self.boundaries) > PAIRS_REMEMBERED:
             self.boundaries.clear()
         units = self.unit.findall((" " + text).replace(" ", SPACE))
         for unit in set(units).difference(self.words):
-            self.words[unit] = self.encode_word(unit)
+            self.words[unit] = self.older.get(unit) or self.encode_word(unit)
         return np.fromiter(chain.from_iterable(map(self.words.__getitem__, units)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
