@@ -155,57 +155,54 @@ def offer_preferences(processed: DataFrame, customers: DataFrame, offers: DataFr
 
 # ---------------------------------------------------------------- reach
 
-def _member_reach_rows(processed: DataFrame, offers: DataFrame) -> DataFrame:
-    """Per member over all their events: weight ``w`` (valid events on known
-    offers), stage flags, and amount sum and count."""
+def member_history(processed: DataFrame, customers: DataFrame, offers: DataFrame) -> DataFrame:
+    """Per member with a profile and a valid event on a known offer: the number of
+    such events as ``weight``, and stage counts and amounts over all their events."""
     ev = lookup_offers(processed, offers)
     known_valid = F.col("valid_completion") & F.col("offer_type").isNotNull()
-    return ev.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.count_if(known_valid).alias("w"),
-        F.max((F.col("event") == RECEIVED).cast("int")).alias("_s"),
-        F.max((F.col("event") == VIEWED).cast("int")).alias("_v"),
-        F.max((F.col("event") == COMPLETED).cast("int")).alias("_c"),
-        F.sum(F.col("amount").cast("decimal(30,8)")).alias("_amt_sum"),
-        F.count("amount").alias("_amt_n"))
-
-
-def segment_reach(processed: DataFrame, customers: DataFrame, offers: DataFrame,
-                  segment, name: str, weighted: bool = True) -> DataFrame:
-    """Distinct qualifying members per segment and stage, with the
+    history = ev.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count_if(known_valid).alias("weight"),
+        F.count_if(F.col("event") == RECEIVED).alias("n_received"),
+        F.count_if(F.col("event") == VIEWED).alias("n_viewed"),
+        F.count_if(F.col("event") == COMPLETED).alias("n_completed"),
+        F.coalesce(money_sum("amount"), F.lit(0.0)).alias("amount_total"),
+        F.count("amount").alias("n_amounts"))
+    return history.filter(F.col("weight") > 0).join(customers.select("customer_id"), "customer_id", "left_semi")
+
+
+def segment_reach(history: DataFrame, customers: DataFrame, segment, name: str, weighted: bool = True) -> DataFrame:
+    """Distinct members of ``member_history`` per segment and stage, with the
     activity-weighted (or, with ``weighted=False``, plain) average amount."""
-    rows = _member_reach_rows(processed, offers).filter(F.col("w") > 0) \
-        .join(customers, "customer_id").withColumn(name, segment)
-    w = F.col("w").cast("decimal(20,0)") if weighted else F.lit(1).cast("decimal(20,0)")
+    rows = history.join(customers, "customer_id").withColumn(name, segment)
+    w = (F.col("weight") if weighted else F.lit(1)).cast("decimal(20,0)")
     agg = rows.groupBy(name).agg(
-        F.sum("_s").cast("long").alias("total_sent"),
-        F.sum("_v").cast("long").alias("total_viewed"),
-        F.sum("_c").cast("long").alias("total_completed"),
-        F.sum(w * F.coalesce(F.col("_amt_sum"), F.lit(0))).alias("_num"),
-        F.sum(w * F.col("_amt_n")).alias("_den"))
+        F.count_if(F.col("n_received") > 0).alias("total_sent"),
+        F.count_if(F.col("n_viewed") > 0).alias("total_viewed"),
+        F.count_if(F.col("n_completed") > 0).alias("total_completed"),
+        F.sum(w * F.col("amount_total").cast("decimal(30,8)")).alias("_num"),
+        F.sum(w * F.col("n_amounts")).alias("_den"))
     avg = F.when(F.col("_den") > 0, F.round(F.col("_num") / F.col("_den"), 2).cast("double"))
     return with_rates(agg, None).select(name, *FUNNEL_COLUMNS, avg.alias("avg_spend"))
 
 
-def reach_by_age(processed: DataFrame, customers: DataFrame, offers: DataFrame) -> DataFrame:
+def reach_by_age(history: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct members reached per rule age band, weighted average spend."""
-    return segment_reach(processed, customers, offers, band(F.col("age"), "rule", "age"), "age_group")
+    return segment_reach(history, customers, band(F.col("age"), "rule", "age"), "age_group")
 
 
-def reach_by_income(processed: DataFrame, customers: DataFrame, offers: DataFrame) -> DataFrame:
+def reach_by_income(history: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct members reached per rule income band, weighted average spend."""
-    return segment_reach(processed, customers, offers, band(F.col("income"), "rule", "income"),
-                         "income_group")
+    return segment_reach(history, customers, band(F.col("income"), "rule", "income"), "income_group")
 
 
-def reach_by_gender(processed: DataFrame, customers: DataFrame, offers: DataFrame) -> DataFrame:
+def reach_by_gender(history: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct members reached per gender (NULL is a group), weighted spend."""
-    return segment_reach(processed, customers, offers, F.col("gender"), "gender")
+    return segment_reach(history, customers, F.col("gender"), "gender")
 
 
-def unweighted_reach_by_age(processed: DataFrame, customers: DataFrame, offers: DataFrame) -> DataFrame:
+def unweighted_reach_by_age(history: DataFrame, customers: DataFrame) -> DataFrame:
     """As ``reach_by_age`` with the plain mean of the members' amounts."""
-    return segment_reach(processed, customers, offers, band(F.col("age"), "rule", "age"), "age_group",
-                         weighted=False)
+    return segment_reach(history, customers, band(F.col("age"), "rule", "age"), "age_group", weighted=False)
 
 
 def demographic_interactions(processed: DataFrame, customers: DataFrame, offers: DataFrame) -> DataFrame:

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promoscope.operators import demographics as D
 from promoscope.plans.offer_reports import processed
-from promoscope.sources.tables import Tables
+from promoscope.plans.sinks import publish_table, stored_once
+from promoscope.sources.tables import Tables, table_file
+
+MEMBER_HISTORY_TABLE = "member_history_weights"
 
 
 def _member_report(fn):
@@ -21,16 +24,39 @@ def _member_report(fn):
 funnel_by_age = _member_report(D.funnel_by_age)
 funnel_by_income = _member_report(D.funnel_by_income)
 funnel_by_gender = _member_report(D.funnel_by_gender)
-reach_by_age = _member_report(D.reach_by_age)
-reach_by_income = _member_report(D.reach_by_income)
-reach_by_gender = _member_report(D.reach_by_gender)
-unweighted_reach_by_age = _member_report(D.unweighted_reach_by_age)
 age_income_matrix = _member_report(D.age_income_matrix)
 offer_preferences = _member_report(D.offer_preferences)
 demographic_interactions = _member_report(D.demographic_interactions)
 enriched_events = _member_report(D.enriched_events)
 
 
+def _history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    t = Tables(spark, data_dir)
+    inputs = [table_file(data_dir, name) for name in ("reward_events", "reward_offers", "reward_customers")]
+    return stored_once(spark, MEMBER_HISTORY_TABLE, inputs,
+                       lambda: D.member_history(processed(spark, data_dir), t.customers, t.offers))
+
+
+def member_history_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity weight and history totals of every member, stored as catalog
+    table ``member_history_weights``; the reach reports read what is stored."""
+    return publish_table(spark, _history(spark, data_dir)[1], MEMBER_HISTORY_TABLE)
+
+
+def _reach_report(fn):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(_history(spark, data_dir)[0], Tables(spark, data_dir).customers)
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+reach_by_age = _reach_report(D.reach_by_age)
+reach_by_income = _reach_report(D.reach_by_income)
+reach_by_gender = _reach_report(D.reach_by_gender)
+unweighted_reach_by_age = _reach_report(D.unweighted_reach_by_age)
+
+
 def best_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best segment per member report and metric."""
     return D.best_segments(funnel_by_age(spark, data_dir), funnel_by_income(spark, data_dir),
