@@ -1,6 +1,6 @@
 """Readers and writers: Parquet tables with declared schemas, CSV, table sinks."""
 
-from promoscope.sources.files import read_csv, write_csv, write_table
+from promoscope.sources.files import read_csv, write_csv
 from promoscope.sources.tables import (
     CUSTOMERS_SCHEMA, MEMBER_CHANGES_SCHEMA, OFFER_REVISIONS_SCHEMA, OFFERS_SCHEMA,
     PROCESSED_EVENTS_SCHEMA, RAW_EVENTS_SCHEMA, RAW_TABLES, Tables, read_table,
@@ -9,5 +9,5 @@ from promoscope.sources.tables import (
 __all__ = [
     "CUSTOMERS_SCHEMA", "MEMBER_CHANGES_SCHEMA", "OFFER_REVISIONS_SCHEMA", "OFFERS_SCHEMA",
     "PROCESSED_EVENTS_SCHEMA", "RAW_EVENTS_SCHEMA", "RAW_TABLES", "Tables", "read_table",
-    "read_csv", "write_csv", "write_table",
+    "read_csv", "write_csv",
 ]
