@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -45,16 +44,6 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def table_path(spark: SparkSession, name: str, run_id: str | None = None) -> str:
-    """Location of a written table under the shared folder.
-
-    ``run_id`` separates concurrent runs; by default each call gets a fresh one
-    so that a job never overwrites a table another run is still reading.
-    """
-    run_id = run_id or uuid.uuid4().hex[:12]
-    return os.path.join(shared_dir(spark), "promoscope", name, run_id)
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make DataFrame.checkpoint() write into the shared folder."""
     sc = spark.sparkContext
