@@ -19,26 +19,35 @@ NAMES = ["path", "before", "after"]
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """(doc_id, path, at, candidate, before, after) for each different candidate of a text.
+    """(doc_id, path, at, candidate, before, after) for each place of a text where a candidate stands.
 
     ``docs(doc_id, text, path)``; ``at`` is the character at which the candidate
-    first stands, from 1. ``before`` and ``after`` are the words next to it, in
+    starts there, from 1. ``before`` and ``after`` are the words next to it, in
     lower case, empty if there is none.
     """
-    found = F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))
-    found = F.transform(F.filter(found, lambda c: c.rlike("[0-9]")), _in_context)
+    parts = docs.select("doc_id", "path", F.split("text", CANDIDATE, -1).alias("gap"),
+                        F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("candidate"),
+                        F.regexp_extract_all("text", F.lit(rf"{CANDIDATE}(?=([\s\S]{{0,{CONTEXT}}}))"), F.lit(1)).alias("right"))
+    start = F.struct(F.lit(1).alias("at"), F.lit("").alias("left"), F.array().cast(
+        "array<struct<at: int, candidate: string, left: string, right: string>>").alias("found"))
+    found = F.aggregate(F.arrays_zip("gap", "candidate", "right"), start, _add_place, lambda read: read["found"])
     # the outer explode keeps Spark from searching every text twice, to filter on the array's size
-    rows = docs.select("doc_id", "path", F.explode_outer(found).alias("f")).where("f is not null").select("doc_id", "path", "f.*")
+    rows = (parts.select("doc_id", "path", F.explode_outer(found).alias("f"))
+            .where(F.col("f.candidate").rlike("[0-9]")).select("doc_id", "path", "f.*"))
     return rows.select("doc_id", "path", "at", "candidate",
                        F.lower(F.regexp_extract("left", r"(\p{L}+)[^\p{L}]*$", 1)).alias("before"),
                        F.lower(F.regexp_extract("right", r"^[^\p{L}]*(\p{L}+)", 1)).alias("after"))
 
 
-def _in_context(candidate: Column) -> Column:
-    at = F.call_function("instr", F.col("text"), candidate)
-    start = F.greatest(at - CONTEXT, F.lit(1))
-    return F.struct(at.alias("at"), candidate.alias("candidate"), F.substring("text", start, at - start).alias("left"),
-                    F.substring("text", at + F.length(candidate), F.lit(CONTEXT)).alias("right"))
+def _add_place(read: Column, part: Column) -> Column:
+    """What is known of a text after one more gap and the candidate behind it; the last gap has none."""
+    at = read["at"] + F.length(part["gap"])
+    left = F.concat(read["left"], part["gap"])
+    place = F.struct(at.alias("at"), part["candidate"].alias("candidate"), F.right(left, F.lit(CONTEXT)).alias("left"),
+                     part["right"].alias("right"))
+    return F.struct((at + F.length(part["candidate"])).alias("at"),
+                    F.right(F.concat(left, part["candidate"]), F.lit(CONTEXT)).alias("left"),
+                    F.concat(read["found"], F.array(place)).alias("found"))
 
 
 def dictionary(docs: DataFrame, min_uses: int = 3) -> DataFrame:
@@ -87,9 +96,9 @@ def scan(docs: DataFrame, words: DataFrame, model: PipelineModel) -> DataFrame:
 
     ``score`` is the share of the forest that takes it for a secret, and
     ``is_secret`` whether that is over a half. A candidate that stands in a text
-    several times has one row, for its first place. NULL and empty texts have
-    none, a NULL path counts as empty, repeated rows come back as often as they
-    went in, and other columns are ignored.
+    several times has a row for each place. NULL and empty texts have none, a
+    NULL path counts as empty, repeated rows come back as often as they went in,
+    and other columns are ignored.
     """
     judged = model.transform(features(candidates(docs), words))
     return judged.withColumn("score", vector_to_array("probability")[1]).select(

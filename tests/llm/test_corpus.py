@@ -2,6 +2,7 @@
 
 import collections
 import random
+import re
 
 from promoscope.llm import decontamination, line_dedup, repeats, secret_scan, url_filters
 
@@ -101,3 +102,12 @@ def test_secrets_among_look_alikes(spark):
     labelled = found.where("doc_id % 4 < 2").withColumn("is_secret", found.before == "key")
     got = secret_scan.scan(docs, words, secret_scan.learn(labelled, words)).collect()
     assert len(got) >= 238 and all(r.is_secret == (r.candidate in secrets) for r in got)
+
+
+def test_every_place_of_a_candidate(spark):
+    key = "0123456789abcdef"  # made up
+    texts = [f"{key} 🎉 first\npassword: {key}", f"é{key}é.{key}-{key}", "x" * 50 + f"1 {key}", "no key", None, ""]
+    got = secret_scan.candidates(table(spark, texts).withColumnRenamed("source", "path")).collect()
+    want = [(i, m.start() + 1, m[0]) for i, t in enumerate(texts) for m in re.finditer(r"[\w/+-]{12,}", t or "", re.A)]
+    assert sorted((r.doc_id, r["at"], r.candidate) for r in got) == want
+    assert [(r.before, r.after) for r in sorted(got)[:2]] == [("", "first"), ("password", "")]
