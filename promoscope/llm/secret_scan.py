@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from promoscope.llm.storage import stored
 
-#: A candidate: 12 or more characters of the kinds that keys are made of, a digit among them.
+#: A candidate: 12 or more characters of the kinds that keys are made of.
 CANDIDATE = r"[A-Za-z0-9_/+\-]{12,}+"
 CONTEXT = 40
-NUMBERS = ["length", "transitions", "digits", "coverage"]
+NUMBERS = ["length", "transitions", "digits", "capitals", "coverage"]
 NAMES = ["path", "before", "after"]
 
 
@@ -33,7 +33,7 @@ def candidates(docs: DataFrame) -> DataFrame:
     found = F.aggregate(F.arrays_zip("gap", "candidate", "right"), start, _add_place, lambda read: read["found"])
     # the outer explode keeps Spark from searching every text twice, to filter on the array's size
     rows = (parts.select("doc_id", "path", F.explode_outer(found).alias("f"))
-            .where(F.col("f.candidate").rlike("[0-9]")).select("doc_id", "path", "f.*"))
+            .where(F.col("f.candidate").isNotNull()).select("doc_id", "path", "f.*"))
     return rows.select("doc_id", "path", "at", "candidate",
                        F.lower(F.regexp_extract("left", r"(\p{L}+)[^\p{L}]*$", 1)).alias("before"),
                        F.lower(F.regexp_extract("right", r"^[^\p{L}]*(\p{L}+)", 1)).alias("after"))
@@ -59,8 +59,9 @@ def dictionary(docs: DataFrame, min_uses: int = 3) -> DataFrame:
 
 def features(found: DataFrame, words: DataFrame) -> DataFrame:
     """``found(path, candidate, before, after)`` with the forest's inputs: its length, the
-    share of places at which the kind of character changes, the share of digits and
-    the share of characters in runs of letters that are words of the dictionary."""
+    share of places at which the kind of character changes, the shares of digits and
+    of capitals, and the share of characters in runs of letters that are words of the
+    dictionary."""
     text = F.col("candidate")
     changes = F.regexp_count(text, F.lit("(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[0-9])(?=[^0-9])"))
     different = found.select("candidate").distinct()
@@ -71,16 +72,19 @@ def features(found: DataFrame, words: DataFrame) -> DataFrame:
     return joined.withColumns({
         "length": F.length(text).cast("double"), "transitions": changes / F.length(text),
         "digits": F.regexp_count(text, F.lit("[0-9]")) / F.length(text),
+        "capitals": F.regexp_count(text, F.lit("[A-Z]")) / F.length(text),
         "coverage": F.coalesce(F.col("c_chars") / F.length(text), F.lit(0.0)),
         **{n: F.coalesce(n, F.lit("")) for n in NAMES}}).drop("c_candidate", "c_chars")
 
 
 def learn(labelled: DataFrame, words: DataFrame, findings: int = 20_000, trees: int = 30, depth: int = 8) -> PipelineModel:
     """Fit the forest on ``labelled(path, candidate, before, after, is_secret)``, of which
-    about ``findings`` are taken, chosen by a hash of the candidate. Rows with a
-    NULL label are passed over; there must be at least one other."""
+    about ``findings`` are taken, chosen by a hash of the candidate. Secrets are rare,
+    so up to half of these are secrets. Rows with a NULL label are passed over; there
+    must be at least one other."""
     labelled = stored(labelled.where("is_secret is not null and candidate is not null"), "labelled-findings")
-    rate = min(1.0, findings / max(1, labelled.count()))
+    secrets, others = labelled.select(F.count_if("is_secret"), F.count_if(~F.col("is_secret"))).first()
+    rate = F.when(F.col("is_secret"), findings / 2 / max(1, secrets)).otherwise(findings / 2 / max(1, others))
     chosen = labelled.where(F.pmod(F.xxhash64("candidate"), F.lit(1_000_000)) < rate * 1_000_000)
     rows = stored(features(chosen, words).withColumn("label", F.col("is_secret").cast("double")), "training-findings")
     return Pipeline(stages=[

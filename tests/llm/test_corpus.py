@@ -104,6 +104,19 @@ def test_secrets_among_look_alikes(spark):
     assert len(got) >= 238 and all(r.is_secret == (r.candidate in secrets) for r in got)
 
 
+def test_secrets_without_digits(spark):
+    rng = random.Random(9)
+    words = ["international", "Understanding", "responsibility", "well-established", "RESPONSIBILITY"]
+    keys = ["AKIA" + "".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZ") for _ in range(16)) for _ in range(60)]  # made up
+    texts = [f"the access key {key} and an {words[i % 5]} matter" for i, key in enumerate(keys)]
+    docs = table(spark, texts).withColumnRenamed("source", "path")
+    known = secret_scan.dictionary(docs)
+    found = secret_scan.candidates(docs)
+    labelled = found.where("doc_id % 2 = 0").withColumn("is_secret", found.before == "key")
+    got = secret_scan.scan(docs, known, secret_scan.learn(labelled, known)).collect()
+    assert len(got) == 120 and all(r.is_secret == (r.candidate in keys) for r in got)
+
+
 def test_every_place_of_a_candidate(spark):
     key = "0123456789abcdef"  # made up
     texts = [f"{key} 🎉 first\npassword: {key}", f"é{key}é.{key}-{key}", "x" * 50 + f"1 {key}", "no key", None, ""]
