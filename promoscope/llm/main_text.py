@@ -32,10 +32,15 @@ BLOCKS = frozenset(
     "thead tbody tfoot tr td th figure figcaption form fieldset blockquote pre address details summary dialog menu".split())
 #: Elements that end where the next one of their kind begins.
 SIBLINGS = frozenset("li dt dd td th tr".split())
+#: Elements whose content is no text of the page, if they are closed.
+HIDDEN = frozenset("template noscript iframe svg select button".split())
+HIDDEN_TAG = re.compile(
+    rf"<(/?)({'|'.join(sorted(HIDDEN))})\b(?:(?:[^>\"']|\"[^\"]*\"|'[^']*')*>|[^>]*(?:>|\Z))", re.I)
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|iframe|svg|title|textarea|select|button)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|textarea)\b.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>"
+    rf"|<(?:{'|'.join(sorted(HIDDEN))})\b"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.I | re.S)
 ATTRIBUTE = re.compile(r"(class|id|role|data-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORD = re.compile(r"[a-z]+")
@@ -56,12 +61,28 @@ class Element:
                 *(f"name {n}" for n in self.names)]
 
 
+def hidden_ends(page: str) -> dict[int, int]:
+    """Where each hidden element ends, by where it starts; one that is never closed ends with its opening tag."""
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = {tag: [] for tag in HIDDEN}
+    for m in HIDDEN_TAG.finditer(page):
+        tag = m[2].lower()
+        if not m[1]:
+            ends[m.start()] = m.end()
+            if tag != "svg" or not m[0].endswith("/>"):
+                opened[tag].append(m.start())
+        elif opened[tag]:
+            ends[opened[tag].pop()] = m.end()
+    return ends
+
+
 def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     """The page's block elements, parents first, and its texts in order with the element of each."""
     elements, stack = [Element(-1, "page")], [0]
     texts: list[tuple[int, str]] = []
     parts: list[str] = []
     links = at = 0
+    hidden = hidden_ends(page)
 
     def close_text() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -70,12 +91,12 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
             elements[stack[-1]].chars += len(text)
             texts.append((stack[-1], text))
 
-    for m in MARKUP.finditer(page):
+    while m := MARKUP.search(page, at):
         if m.start() > at:
             parts.append(page[at:m.start()])
             if links:
                 elements[stack[-1]].link_chars += m.start() - at
-        at = m.end()
+        at = hidden.get(m.start(), m.end())
         closing, tag = m[2], (m[3] or "").lower()
         if tag == "a":
             links = 0 if closing else 1

@@ -80,3 +80,12 @@ def test_main_text_of_unseen_pages(spark):
     got = main_text.extract(pages, main_text.learn(main_text.labelled_pages(spark))).orderBy("page_id").collect()
     want = "Tést & title\nA first paragraph with a link in it.\nShort."
     assert [r.text for r in got] == [want, want, "", "", "cut off <b"] and [r.n_chars for r in got] == [len(r.text) for r in got]
+
+
+def test_text_behind_unclosed_elements():
+    body = "<article><p>Body text.</p></article>"
+    for start in ("<svg/>", "<svg class='a' />", "<svg>", "<button>", "<select name=a>", "<noscript>", "<button title='>'>", "<template>", "<iframe>"):
+        for end in ("", "<button>Buy</button><svg><text>No</text></svg><select><option>No</select><noscript>No</noscript>"):
+            assert [text for _, text in main_text.parse(start + body + end)[1]] == ["Body text."], start
+    nested = "<svg><title/><svg><text>No</text></svg><text>No</text></svg>"
+    assert [text for _, text in main_text.parse(nested + body)[1]] == ["Body text."]
