@@ -1,6 +1,7 @@
 """Operators that compare documents with each other, against brute force."""
 
 import collections
+import itertools
 import random
 import re
 
@@ -61,9 +62,23 @@ def test_benchmark_passages_with_substitutions(spark):
     benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)] + [(1, " ".join(items[1])), (9, None)],
                                       "item_id long, text string")
     got = decontamination.overlaps(table(spark, texts), benchmark).collect()
-    assert sorted((r.doc_id, r.item_id, r["at"]) for r in got) == [(0, 0, 60), (1, 0, 0), (2, 1, 0), (3, 2, 0)]
+    assert sorted((r.doc_id, r.item_id, r["at"]) for r in got) == [(0, 0, 60), (1, 0, 0), (2, 1, 0), (3, 2, 0), (8, 3, 0)]
     kept = decontamination.remove_contaminated(table(spark, texts), benchmark)
-    assert sorted(r.doc_id for r in kept.collect()) == [4, 5, 6, 7, 8] and kept.columns == table(spark, texts).columns
+    assert sorted(r.doc_id for r in kept.collect()) == [4, 5, 6, 7] and kept.columns == table(spark, texts).columns
+
+
+def test_short_benchmark_items_with_all_allowed_substitutions(spark):
+    texts, items, want = [], [], set()
+    for size in range(1, 15):
+        item = [f"w{size}x{k}" for k in range(size)]
+        items.append((size, " ".join(item)))
+        allowed = size // 5
+        for replaced in itertools.combinations(range(size), allowed):
+            want.add((len(texts), size, 1))
+            texts.append(" ".join(["before", *("other" if k in replaced else w for k, w in enumerate(item)), "after"]))
+        texts.append(" ".join("other" if k <= allowed else w for k, w in enumerate(item)))  # one too many
+    got = decontamination.overlaps(table(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r["at"]) for r in got} == want
 
 
 def test_boilerplate_lines_stay_once(spark):
