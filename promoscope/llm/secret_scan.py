@@ -14,6 +14,9 @@ from promoscope.llm.storage import stored
 #: A candidate: 12 or more characters of the kinds that keys are made of.
 CANDIDATE = r"[A-Za-z0-9_/+\-]{12,}+"
 CONTEXT = 40
+#: Candidates read before their places are put away as one list; adding to a list costs its length.
+READ_TOGETHER = 256
+PLACES = "array<struct<at: int, candidate: string, left: string, right: string>>"
 NUMBERS = ["length", "transitions", "digits", "capitals", "coverage"]
 NAMES = ["path", "before", "after"]
 
@@ -28,9 +31,11 @@ def candidates(docs: DataFrame) -> DataFrame:
     parts = docs.select("doc_id", "path", F.split("text", CANDIDATE, -1).alias("gap"),
                         F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("candidate"),
                         F.regexp_extract_all("text", F.lit(rf"{CANDIDATE}(?=([\s\S]{{0,{CONTEXT}}}))"), F.lit(1)).alias("right"))
-    start = F.struct(F.lit(1).alias("at"), F.lit("").alias("left"), F.array().cast(
-        "array<struct<at: int, candidate: string, left: string, right: string>>").alias("found"))
-    found = F.aggregate(F.arrays_zip("gap", "candidate", "right"), start, _add_place, lambda read: read["found"])
+    places = F.arrays_zip("gap", "candidate", "right")
+    last = F.floor((F.size("gap") - 1) / READ_TOGETHER).cast("int")
+    runs = F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(places, k * READ_TOGETHER + 1, READ_TOGETHER))
+    start = F.struct(F.lit(1).alias("at"), F.lit("").alias("left"), F.array().cast(f"array<{PLACES}>").alias("found"))
+    found = F.flatten(F.aggregate(runs, start, _add_run, lambda read: read["found"]))
     # the outer explode keeps Spark from searching every text twice, to filter on the array's size
     rows = (parts.select("doc_id", "path", F.explode_outer(found).alias("f"))
             .where(F.col("f.candidate").isNotNull()).select("doc_id", "path", "f.*"))
@@ -39,6 +44,15 @@ def candidates(docs: DataFrame) -> DataFrame:
                        F.lower(F.regexp_extract("right", r"^[^\p{L}]*(\p{L}+)", 1)).alias("after"))
 
 
+def _add_run(read: Column, run: Column) -> Column:
+    """What is known of a text after one more run of gaps and candidates."""
+    start = F.struct(read["at"].alias("at"), read["left"].alias("left"), F.array().cast(PLACES).alias("found"))
+    after = F.array(F.aggregate(run, start, _add_place))
+    # as the only element of an array, the result has a name and is worked out once
+    return F.transform(after, lambda r: F.struct(
+        r["at"].alias("at"), r["left"].alias("left"), F.concat(read["found"], F.array(r["found"])).alias("found")))[0]
+
+
 def _add_place(read: Column, part: Column) -> Column:
     """What is known of a text after one more gap and the candidate behind it; the last gap has none."""
     at = read["at"] + F.length(part["gap"])
@@ -77,13 +91,16 @@ def features(found: DataFrame, words: DataFrame) -> DataFrame:
         **{n: F.coalesce(n, F.lit("")) for n in NAMES}}).drop("c_candidate", "c_chars")
 
 
-def learn(labelled: DataFrame, words: DataFrame, findings: int = 20_000, trees: int = 30, depth: int = 8) -> PipelineModel:
+def learn(labelled: DataFrame, words: DataFrame, findings: int = 20_000, trees: int = 30,
+          depth: int = 8) -> PipelineModel | None:
     """Fit the forest on ``labelled(path, candidate, before, after, is_secret)``, of which
     about ``findings`` are taken, chosen by a hash of the candidate. Secrets are rare,
-    so up to half of these are secrets. Rows with a NULL label are passed over; there
-    must be at least one other."""
+    so up to half of these are secrets. Rows with a NULL label are passed over.
+    Without any labelled secret there is nothing to learn, and the model is None."""
     labelled = stored(labelled.where("is_secret is not null and candidate is not null"), "labelled-findings")
     secrets, others = labelled.select(F.count_if("is_secret"), F.count_if(~F.col("is_secret"))).first()
+    if not secrets:
+        return None
     rate = F.when(F.col("is_secret"), findings / 2 / max(1, secrets)).otherwise(findings / 2 / max(1, others))
     chosen = labelled.where(F.pmod(F.xxhash64("candidate"), F.lit(1_000_000)) < rate * 1_000_000)
     rows = stored(features(chosen, words).withColumn("label", F.col("is_secret").cast("double")), "training-findings")
@@ -94,16 +111,18 @@ def learn(labelled: DataFrame, words: DataFrame, findings: int = 20_000, trees:
     ]).fit(rows)
 
 
-def scan(docs: DataFrame, words: DataFrame, model: PipelineModel) -> DataFrame:
+def scan(docs: DataFrame, words: DataFrame, model: PipelineModel | None) -> DataFrame:
     """(doc_id, path, at, candidate, before, after, score, is_secret) for every candidate
     of ``docs(doc_id, text, path)``.
 
     ``score`` is the share of the forest that takes it for a secret, and
-    ``is_secret`` whether that is over a half. A candidate that stands in a text
+    ``is_secret`` whether that is over a half; without a model it is 0. A candidate that stands in a text
     several times has a row for each place. NULL and empty texts have none, a
     NULL path counts as empty, repeated rows come back as often as they went in,
     and other columns are ignored.
     """
-    judged = model.transform(features(candidates(docs), words))
-    return judged.withColumn("score", vector_to_array("probability")[1]).select(
+    found = candidates(docs)
+    judged = found.fillna("", NAMES).withColumn("score", F.lit(0.0)) if model is None else \
+        model.transform(features(found, words)).withColumn("score", vector_to_array("probability")[1])
+    return judged.select(
         "doc_id", "path", "at", "candidate", "before", "after", "score", (F.col("score") > 0.5).alias("is_secret"))

@@ -5,6 +5,8 @@ import itertools
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from promoscope.llm import decontamination, line_dedup, repeats, secret_scan, url_filters
 
 DOCS = "doc_id long, text string, source string, n_chars long"
@@ -119,6 +121,23 @@ def test_secrets_among_look_alikes(spark):
     assert len(got) >= 238 and all(r.is_secret == (r.candidate in secrets) for r in got)
 
 
+def test_findings_without_labelled_secrets(spark):
+    docs = spark.createDataFrame([(1, "see 2024-01-02-0003 and 2024-01-02-0004", None), (2, None, "p")], "doc_id long, text string, path string")
+    words, unlabelled = secret_scan.dictionary(docs), secret_scan.candidates(docs).withColumn("is_secret", F.lit(False))
+    for labelled in (unlabelled, unlabelled.limit(0)):
+        got = secret_scan.scan(docs, words, secret_scan.learn(labelled, words)).collect()
+        assert sorted(tuple(r)[:3] + (r.score, r.is_secret) for r in got) == [(1, "", 5, 0.0, False), (1, "", 25, 0.0, False)]
+    none = docs.limit(0)
+    assert secret_scan.scan(none, words, secret_scan.learn(secret_scan.candidates(none).withColumn("is_secret", F.lit(True)), words)).isEmpty()
+
+
+def test_places_in_a_long_text(spark):
+    found = [f"made-up-{i:06}" for i in range(20_000)]  # over many runs of places
+    rows = secret_scan.candidates(spark.createDataFrame([(1, " é ".join(found), "p")], "doc_id long, text string, path string")).collect()
+    assert [(r["at"], r.candidate) for r in rows] == [(1 + 17 * i, c) for i, c in enumerate(found)]
+    assert {r.before for r in rows} == {"", "é"} == {r.after for r in rows}
+
+
 def test_secrets_without_digits(spark):
     rng = random.Random(9)
     words = ["international", "Understanding", "responsibility", "well-established", "RESPONSIBILITY"]
