@@ -9,12 +9,12 @@ reports by chance has been taken off.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ from promoscope.llm.tokens import in_parts
 
 #: What a text without letters gets.
 UNDETERMINED = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 GRAM = 4
 PROBES = 3
 #: Characters looked up at a time; bounds a task's memory on very long texts.
@@ -121,7 +121,8 @@ def learn(labelled: DataFrame, docs_per_language: int = 2000, slots: int = 1 <<
                          pa.array(times.astype(np.int64))], ["gram", "k", "n"])
 
     uses = chosen.mapInArrow(count, "gram bigint, k int, n bigint").groupBy("k", "gram").agg(F.sum("n").alias("n"))
-    uses = uses.withColumn("rate", F.col("n") / F.sum("n").over(Window.partitionBy("k")))
+    # one row a language
+    uses = uses.join(F.broadcast(uses.groupBy("k").agg(F.sum("n").alias("all"))), "k").withColumn("rate", F.col("n") / F.col("all"))
     contained = uses.withColumn("most", F.max("rate").over(Window.partitionBy("gram"))).where("rate >= 0.2 * most")
     gram = F.col("gram")
     slot = F.explode(F.array(*[F.shiftrightunsigned(gram, 4 + 20 * i).bitwiseAND(F.lit(slots - 1).cast("long"))

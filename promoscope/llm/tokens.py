@@ -10,17 +10,28 @@ import pyarrow as pa
 
 FACTOR = 0x9E3779B97F4A7C15
 WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+#: Strings are hashed as polynomials modulo this prime, at two fixed places.
+PRIME = (1 << 31) - 1
+PLACES = (1_103_515_245, 630_360_016)
+_powers: dict[int, np.ndarray] = {}
 
 
-def _power(n: int, kind: str) -> np.ndarray:
-    """FACTOR**i, or its inverse modulo 2**64, for i below n."""
-    if len(_powers[kind]) < n:
-        base = FACTOR if kind == "up" else pow(FACTOR, -1, 1 << 64)
-        values = np.full(max(n, 1 << 20), base, np.uint64)
-        values[0] = 1
-        _powers[kind] = np.cumprod(values)
-    return _powers[kind][:n]
+def _reduced(values: np.ndarray) -> np.ndarray:
+    """``values`` modulo PRIME, by adding up their lower and upper bits."""
+    prime, bits = np.uint64(PRIME), np.uint64(31)
+    values = (values & prime) + (values >> bits)
+    values = (values & prime) + (values >> bits)
+    return np.minimum(values, values - prime)  # the difference wraps round to a large number below PRIME
+
+
+def _power(n: int, base: int) -> np.ndarray:
+    """base**i modulo PRIME for i below n."""
+    if base not in _powers or len(_powers[base]) < n:
+        powers = np.ones(1, np.uint64)
+        while len(powers) < max(n, 1 << 20):
+            powers = np.concatenate((powers, _reduced(powers * np.uint64(pow(base, len(powers), PRIME)))))
+        _powers[base] = powers
+    return _powers[base][:n]
 
 
 def in_parts(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
@@ -68,13 +79,15 @@ class Texts:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A hash of the bytes from each start up to its end."""
-        return mixed((self._sums[ends] - self._sums[starts]) * _power(len(self.data) + 1, "down")[starts] + (ends - starts).astype(np.uint64))
+        low, high = (_reduced(_reduced(sums[ends] + np.uint64(PRIME) - sums[starts]) * _power(len(self.data) + 1, pow(base, -1, PRIME))[starts])
+                     for base, sums in zip(PLACES, self._sums))
+        return mixed((high << np.uint64(31) | low) + (ends - starts).astype(np.uint64) * np.uint64(FACTOR))
 
     @cached_property
-    def _sums(self) -> np.ndarray:
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * _power(len(self.data), "up"), out=sums[1:])
-        return sums
+    def _sums(self) -> list[np.ndarray]:
+        """For each of PLACES, the polynomials of all beginnings of the data."""
+        values = self.data.astype(np.uint64) + np.uint64(1)
+        return [np.concatenate((np.zeros(1, np.uint64), _reduced(np.cumsum(_reduced(values * _power(len(values), base)))))) for base in PLACES]
 
     @cached_property
     def word_spans(self) -> tuple[np.ndarray, np.ndarray]:

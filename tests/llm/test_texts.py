@@ -9,7 +9,9 @@ import sentencepiece
 from promoscope.llm import language_id, main_text, quality, subwords
 
 # all texts here are made up for the tests
-ODD = [None, "", " \n ", "word", "a\tb\x0bc", "same line\nsame line\n\nsame line", "é" * 5000, "x " * 5000, "#*$%&|<>",
+#: Two lines of letters that are often told apart badly by hashes: the places where bits of their number are odd or even in sum.
+ALIKE = "\n".join("".join("ab"[(i.bit_count() + k) % 2] for i in range(8192)) for k in (0, 1))
+ODD = [None, "", " \n ", ALIKE, "word", "a\tb\x0bc", "same line\nsame line\n\nsame line", "é" * 5000, "x " * 5000, "#*$%&|<>",
        "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen twenty"]
 
 
@@ -55,6 +57,12 @@ def test_subwords_match_the_tokenizer_library(spark):
         assert got[i].piece_ids == library.encode(text or "") and got[i].exact and got[i].n_pieces == len(got[i].piece_ids)
 
 
+def test_language_of_texts_without_letters(spark):
+    filters = language_id.learn(spark.createDataFrame([("some words of a language ½",  "en")], "text string, lang string"))
+    got = language_id.identify(rows(spark, ["½", "Ⅷ ²", "12", None, "words"]), filters).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in got] == ["und"] * 4 + ["en"]
+
+
 def test_language_of_held_out_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     filters = language_id.learn(docs.where("doc_id % 3 <> 1"))
