@@ -7,12 +7,14 @@ named in the functions, and returns one DataFrame over the whole table.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promoscope.llm import decontamination, language_id, line_dedup, main_text, quality, repeats, simhash, subwords
+from promoscope.llm import decontamination, language_id, line_dedup, main_text, quality, repeats, simhash, subwords, vector_codes
+from promoscope.llm.storage import stored
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,3 +78,14 @@ def default_model() -> str:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page of ``pages.parquet(page_id, url, html)``."""
     return main_text.extract(read(spark, data_dir, "pages"), main_text.learn(main_text.labelled_pages(spark)))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector of ``embeddings.parquet(vec_id, embedding, label)`` as 8 bytes of code in hexadecimal, with
+    its error, that of its label, and a checksum of the codebooks."""
+    codes, books = vector_codes.compress(read(spark, data_dir, "embeddings"))
+    codes = stored(codes, "vector-codes")
+    by_label = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    checksum = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(checksum).alias("codebooks_sha256"))
