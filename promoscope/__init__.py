@@ -10,4 +10,7 @@ Every function takes and returns Spark DataFrames (or Columns); nothing
 collects fact rows to the driver.
 """
 
+#: Raised with every change to what stored tables hold, so that older ones are made anew.
+__version__ = "0.3.0"
+
 __all__ = ["config", "sources", "functions", "operators", "plans", "streaming"]

@@ -89,17 +89,23 @@ def valid_completions(parsed: DataFrame, offers: DataFrame) -> DataFrame:
         .select("customer_id", "offer_id", "time", "day")
 
 
+def check_completions(completions: DataFrame, receipts: DataFrame, offers: DataFrame) -> DataFrame:
+    """Parsed completions with ``valid_completion``: false exactly for those
+    outside every receipt window. Row count is unchanged."""
+    covered = covered_days(receipts, offers).withColumn("_covered", F.lit(True))
+    return completions.join(covered, ["customer_id", "offer_id", "day"], "left") \
+        .withColumn("valid_completion", F.coalesce(F.col("_covered"), F.lit(False))).select(*PROCESSED_COLUMNS)
+
+
+def is_completion() -> Column:
+    """Whether a row is a completion; false for NULL events."""
+    return F.col("event").eqNullSafe(COMPLETED)
+
+
 def flag_completions(parsed: DataFrame, offers: DataFrame) -> DataFrame:
-    """Add ``valid_completion``: false exactly for completions outside every
-    receipt window; true on every other row. Row count is unchanged."""
-    covered = covered_days(parsed, offers).withColumn("_covered", F.lit(True))
-    completions = parsed.filter(F.col("event") == COMPLETED) \
-        .join(covered, ["customer_id", "offer_id", "day"], "left") \
-        .withColumn("valid_completion", F.coalesce(F.col("_covered"), F.lit(False))) \
-        .select(*PROCESSED_COLUMNS)
-    others = parsed.filter(~(F.col("event") == COMPLETED) | F.col("event").isNull()) \
-        .withColumn("valid_completion", F.lit(True)).select(*PROCESSED_COLUMNS)
-    return completions.unionByName(others)
+    """Add ``valid_completion`` to all parsed rows; it is true on rows of other kinds."""
+    others = parsed.filter(~is_completion()).withColumn("valid_completion", F.lit(True)).select(*PROCESSED_COLUMNS)
+    return check_completions(parsed.filter(is_completion()), parsed, offers).unionByName(others)
 
 
 def processed_events(raw: DataFrame, offers: DataFrame) -> DataFrame:

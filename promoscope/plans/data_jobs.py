@@ -20,10 +20,11 @@ from promoscope.operators import integrity as G
 from promoscope.operators import profile as P
 from promoscope.operators import response as S
 from promoscope.operators import segment as M
-from promoscope.plans.offer_reports import PROCESSED_EVENTS_TABLE, processed, processed_location
+from promoscope.plans.event_log import processed, processed_location
 from promoscope.plans.sinks import publish_table, save_table, stored_once
-from promoscope.sources.tables import RAW_TABLES, Tables, read_table, table_file
+from promoscope.sources.tables import PROCESSED_EVENTS_SCHEMA, RAW_TABLES, Tables, read_table, table_file
 
+PROCESSED_EVENTS_TABLE = "processed_events"
 PROCESSED_CUSTOMERS_TABLE = "processed_customers"
 
 
@@ -31,25 +32,32 @@ PROCESSED_CUSTOMERS_TABLE = "processed_customers"
 
 def process_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the raw log, flag completions and store the processed events as
-    catalog table ``processed_events``."""
-    return publish_table(spark, processed_location(spark, data_dir), PROCESSED_EVENTS_TABLE)
+    catalog table ``processed_events``, apart by day."""
+    return publish_table(spark, processed_location(spark, data_dir), PROCESSED_EVENTS_TABLE, PROCESSED_EVENTS_SCHEMA)
 
 
-def _clean_stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+def processed_events_by_day(spark: SparkSession, data_dir: str, first_day: int | None = None,
+                            last_day: int | None = None) -> DataFrame:
+    """The stored processed log, or a range of its days, of which only the files
+    are read. It is stored anew when the raw log or the offers change."""
+    return processed(spark, data_dir, first_day, last_day)
+
+
+def _clean_stored(spark: SparkSession, data_dir: str) -> str:
     # Repair draws random noise: storing the repaired members once makes every
     # report and model of this input see the same rows.
     return stored_once(spark, PROCESSED_CUSTOMERS_TABLE, [table_file(data_dir, "reward_customers")],
-                       lambda: I.clean_customers(Tables(spark, data_dir).customers))
+                       lambda path: I.clean_customers(Tables(spark, data_dir).customers).write.parquet(path))
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair member profiles and store them as catalog table
     ``processed_customers``."""
-    return publish_table(spark, _clean_stored(spark, data_dir)[1], PROCESSED_CUSTOMERS_TABLE)
+    return publish_table(spark, _clean_stored(spark, data_dir), PROCESSED_CUSTOMERS_TABLE)
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean_stored(spark, data_dir)[0]
+    return spark.read.parquet(_clean_stored(spark, data_dir))
 
 
 def impute_gender(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from promoscope.operators import journeys as Y
-from promoscope.plans.offer_reports import processed
+from promoscope.plans.event_log import processed
 from promoscope.sources.tables import Tables
 
 

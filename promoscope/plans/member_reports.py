@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from promoscope.operators import demographics as D
-from promoscope.plans.offer_reports import processed
+from promoscope.plans.event_log import processed
 from promoscope.plans.sinks import publish_table, stored_once
 from promoscope.sources.tables import Tables, table_file
 
@@ -30,22 +30,22 @@ demographic_interactions = _member_report(D.demographic_interactions)
 enriched_events = _member_report(D.enriched_events)
 
 
-def _history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+def _history(spark: SparkSession, data_dir: str) -> str:
     t = Tables(spark, data_dir)
     inputs = [table_file(data_dir, name) for name in ("reward_events", "reward_offers", "reward_customers")]
     return stored_once(spark, MEMBER_HISTORY_TABLE, inputs,
-                       lambda: D.member_history(processed(spark, data_dir), t.customers, t.offers))
+                       lambda path: D.member_history(processed(spark, data_dir), t.customers, t.offers).write.parquet(path))
 
 
 def member_history_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity weight and history totals of every member, stored as catalog
     table ``member_history_weights``; the reach reports read what is stored."""
-    return publish_table(spark, _history(spark, data_dir)[1], MEMBER_HISTORY_TABLE)
+    return publish_table(spark, _history(spark, data_dir), MEMBER_HISTORY_TABLE)
 
 
 def _reach_report(fn):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(_history(spark, data_dir)[0], Tables(spark, data_dir).customers)
+        return fn(spark.read.parquet(_history(spark, data_dir)), Tables(spark, data_dir).customers)
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job

@@ -11,32 +11,8 @@ from pyspark.sql import functions as F
 
 from promoscope.operators import events as E
 from promoscope.operators import offers as O
-from promoscope.plans.sinks import stored_once
-from promoscope.sources.tables import PROCESSED_EVENTS_SCHEMA, Tables, table_file
-
-
-PROCESSED_EVENTS_TABLE = "processed_events"
-
-
-def processed_location(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the stored processed events of the folder's raw log and
-    offer portfolio, processing them first if this version is not stored."""
-    t = Tables(spark, data_dir)
-    log = table_file(data_dir, "reward_events")
-
-    def flagged() -> DataFrame:
-        # the flag needs the events several times; parsed rows are cheap to read again, payload text is not
-        parsed, _ = stored_once(spark, "parsed_events", [log], lambda: E.parse_event_payloads(t.events))
-        return E.flag_completions(parsed, t.offers)
-
-    return stored_once(spark, PROCESSED_EVENTS_TABLE, [log, table_file(data_dir, "reward_offers")], flagged)[1]
-
-
-def processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Processed events over the folder's raw log and offer portfolio: the
-    log is parsed and its completions checked once, then every report reads
-    the stored result."""
-    return spark.read.schema(PROCESSED_EVENTS_SCHEMA).parquet(processed_location(spark, data_dir))
+from promoscope.plans.event_log import processed
+from promoscope.sources.tables import Tables
 
 
 def parse_event_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

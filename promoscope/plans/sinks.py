@@ -5,25 +5,27 @@ every executor and later job sees them. Each write goes to a fresh folder;
 nothing already stored is overwritten or removed.
 
 Derived tables that many reports read (the processed event log, the repaired
-members) are computed once per version of their inputs and stored: reports
-then scan the stored Parquet instead of re-parsing the raw log, and a lost
-executor re-reads stored files instead of recomputing the lineage. The
-version of an input is the path, byte length and modification time of each of
-its files, so a changed input is processed again.
+members) are stored once per version of their inputs: reports then scan the
+stored Parquet instead of parsing the raw log again, and a lost executor reads
+stored files instead of repeating what made them. The version of an input is
+the path, byte length and modification time of each of its files. It names the
+folder, so later applications find what is stored, and a changed input is
+processed again.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from promoscope import __version__
 from promoscope.config import shared_dir
 
-_STORED: dict[tuple, str] = {}
-
 
 def table_location(spark: SparkSession, name: str) -> str:
     """A fresh folder for one stored version of table ``name``."""
@@ -37,14 +39,12 @@ def save_table(df: DataFrame, name: str) -> DataFrame:
     return publish_table(df.sparkSession, _write(df, table_location(df.sparkSession, name)), name)
 
 
-def publish_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Point catalog table ``name`` at the Parquet files in ``location``. An
-    existing table moves there in one step, so readers always find it."""
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-        spark.catalog.refreshTable(name)
-    else:
-        spark.catalog.createTable(name, path=location, source="parquet")
+def publish_table(spark: SparkSession, location: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """Let ``name`` in the catalog stand for the Parquet files in ``location``,
+    as a view that is replaced in one step, so readers always find it."""
+    schema = schema or spark.read.parquet(location).schema
+    columns = ", ".join(f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{location}`")
     return spark.table(name)
 
 
@@ -68,13 +68,34 @@ def input_version(spark: SparkSession, paths: list[str]) -> tuple:
     return tuple(sorted(out))
 
 
-def stored_once(spark: SparkSession, name: str, inputs: list[str],
-                build: Callable[[], DataFrame]) -> tuple[DataFrame, str]:
-    """Rows of ``build()`` stored once per version of ``inputs`` in this
-    application; returns a reader on them and their folder."""
-    key = (spark.sparkContext.applicationId, shared_dir(spark), name, input_version(spark, inputs))
-    location = _STORED.get(key)
-    if location is None:
-        location = _write(build(), table_location(spark, name))
-        _STORED[key] = location
-    return spark.read.parquet(location), location
+def stored_once(spark: SparkSession, name: str, inputs: list[str], write: Callable[[str], None]) -> str:
+    """Folder of table ``name`` as made from the present version of ``inputs``.
+
+    If no application has stored it yet, ``write`` is called with a fresh folder.
+    A folder counts once Spark has marked it as complete, so what a broken run
+    leaves behind is never read. Of versions stored at the same time, all
+    readers take the same."""
+    version = hashlib.sha256(repr((__version__, input_version(spark, inputs))).encode()).hexdigest()[:16]
+    location = table_location(spark, os.path.join(name, version))
+    complete = _complete(spark, os.path.dirname(location))
+    if not complete:
+        write(location)
+        complete = _complete(spark, os.path.dirname(location))
+    return complete[0]
+
+
+def _complete(spark: SparkSession, folder: str) -> list[str]:
+    """The folders in ``folder`` that a finished job has written."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder that this run has written its final name; if there is none, make an empty one."""
+    source, target = map(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, (source, target))
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(source):
+        files.mkdirs(target)
+    elif not (files.mkdirs(target.getParent()) and files.rename(source, target)):
+        raise OSError(f"{source} could not be moved to {target}")

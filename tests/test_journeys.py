@@ -8,6 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
+from promoscope.plans import event_log
 from promoscope.plans import journey_reports as Y
 from promoscope.plans import member_reports as M
 from promoscope.plans import offer_reports as R
@@ -18,7 +19,7 @@ from promoscope.sources.tables import Tables
 def case(request, spark, data_root):
     folder = os.path.join(data_root, request.param)
     offers = {o["offer_id"]: o for o in Tables(spark, folder).offers.collect()}
-    return folder, R.processed(spark, folder).collect(), offers
+    return folder, event_log.processed(spark, folder).collect(), offers
 
 
 def plain_journeys(events, offers):
