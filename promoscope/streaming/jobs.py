@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from promoscope.functions.metrics import COMPLETED, RECEIVED, VIEWED
 from promoscope.operators.events import PROCESSED_COLUMNS, covered_days, parse_event_payloads
 from promoscope.sources.tables import RAW_EVENTS_SCHEMA
+from promoscope.streaming.merged_table import MergedTable
 
 
 def read_event_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 100) -> DataFrame:
@@ -32,7 +33,7 @@ def read_event_stream(spark: SparkSession, landing_dir: str, files_per_batch: in
         .option("latestFirst", "false").parquet(landing_dir)
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
+def run_query(writer, available_now: bool) -> StreamingQuery:
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
@@ -63,7 +64,7 @@ def start_process_events(spark: SparkSession, landing_dir: str, offers: DataFram
 
     writer = read_event_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(write_batch) \
         .option("checkpointLocation", checkpoint_dir)
-    return _run(writer, available_now)
+    return run_query(writer, available_now)
 
 
 def read_processed_events(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -97,7 +98,7 @@ def start_daily_funnel(spark: SparkSession, landing_dir: str, offers: DataFrame,
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write_batch) \
         .option("checkpointLocation", checkpoint_dir)
-    return _run(writer, available_now)
+    return run_query(writer, available_now)
 
 
 def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -129,38 +130,23 @@ def start_reach_by_type(spark: SparkSession, landing_dir: str, offers: DataFrame
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write_batch) \
         .option("checkpointLocation", checkpoint_dir)
-    return _run(writer, available_now)
+    return run_query(writer, available_now)
 
 
 # ---------------------------------------------------------------- member spend
 
-def start_customer_spend(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+def start_customer_spend(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, name: str = "live_customer_spend",
                          available_now: bool = True, files_per_batch: int = 100) -> StreamingQuery:
-    """Keep each member's spend total current by merging changed members.
-
-    The streaming state holds one running total per member; each batch emits
-    only the members whose totals changed, stored under the batch's folder.
-    ``read_customer_spend`` merges them: a member's current row is the one
-    from the latest batch that changed it."""
-    ev = parse_event_payloads(read_event_stream(spark, landing_dir, files_per_batch)) \
-        .filter(F.col("customer_id").isNotNull())
-    totals = ev.groupBy("customer_id").agg(
-        F.sum(F.col("amount").cast("decimal(30,8)")).alias("_sum"), F.count("amount").alias("n_transactions"))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select("customer_id", F.coalesce(F.col("_sum"), F.lit(0)).cast("double").alias("amount_purchased"),
-                     F.col("n_transactions").cast("long").alias("n_transactions"),
-                     F.lit(batch_id).cast("long").alias("batch_id")) \
-            .write.mode("overwrite").parquet(os.path.join(out_dir, "changes", f"batch={batch_id:012d}"))
-
-    writer = totals.writeStream.outputMode("update").foreachBatch(write_batch) \
-        .option("checkpointLocation", checkpoint_dir)
-    return _run(writer, available_now)
-
-
-def read_customer_spend(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current spend per member: each member's row from the latest batch."""
-    changes = spark.read.parquet(os.path.join(out_dir, "changes"))
-    latest = changes.groupBy("customer_id").agg(
-        F.max_by(F.struct("amount_purchased", "n_transactions"), F.col("batch_id")).alias("_r"))
-    return latest.select("customer_id", "_r.amount_purchased", "_r.n_transactions")
+    """Keep the catalog table ``name``, each member's spend total, current.
+
+    The streaming state holds one running total per member; each batch merges
+    the members whose totals changed into the table."""
+    table = MergedTable(spark, name, out_dir, ("customer_id",))
+    totals = parse_event_payloads(read_event_stream(spark, landing_dir, files_per_batch)) \
+        .filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+            F.coalesce(F.sum(F.col("amount").cast("decimal(30,8)")), F.lit(0)).cast("double").alias("amount_purchased"),
+            F.count("amount").alias("n_transactions"))
+
+    table.publish()
+    return run_query(totals.withColumn("removed", F.lit(False)).writeStream.outputMode("update").foreachBatch(table.merge)
+                     .option("checkpointLocation", checkpoint_dir), available_now)
