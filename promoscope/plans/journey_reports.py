@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from promoscope.operators import journeys as Y
+from promoscope.operators import ranking as K
+from promoscope.plans.data_jobs import clean_customers
 from promoscope.plans.event_log import processed
 from promoscope.sources.tables import Tables
 
@@ -27,3 +29,9 @@ def response_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
 def spend_while_open(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members' spend while each offer was open to them and on other days."""
     return Y.spend_while_open(processed(spark, data_dir), Tables(spark, data_dir).offers)
+
+
+def rank_offers_for_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's chance of completing each offer, and the offers' ranks."""
+    t = Tables(spark, data_dir)
+    return K.rank_offers(offer_journeys(spark, data_dir), t.customers, clean_customers(spark, data_dir), t.offers)
