@@ -89,3 +89,21 @@ def spend_while_open(processed: DataFrame, offers: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_members"), F.sum("open_days").alias("open_days"), F.sum("other_days").alias("other_days"),
         F.sum("open_spend").cast("double").alias("open_spend"), F.sum("other_spend").cast("double").alias("other_spend"),
         F.count_if(more).alias("n_higher"))
+
+
+def completion_curve(journeys: DataFrame, processed: DataFrame, offers: DataFrame) -> DataFrame:
+    """Per offer type, the share of journeys completed within so many hours (a Kaplan-Meier estimate).
+
+    A journey that was not completed counts for as long as it was watched: until
+    its offer's last hour, the end of the log or the member's next receipt of it."""
+    later = F.lead("received_time").over(Window.partitionBy(*KEYS).orderBy("received_time"))
+    last_hour = (F.floor(F.col("received_time") / 24) + F.col("duration")) * 24 + 23
+    end = F.coalesce("completed_time", F.least(last_hour, F.col("_later") - 1, processed.agg(F.max("time")).scalar()))
+    # a type has no more rows than a campaign has hours
+    counts = journeys.withColumn("_later", later).join(offers.select("offer_id", "offer_type", "duration"), "offer_id") \
+        .withColumn("hours", (end - F.col("received_time")).cast("long")) \
+        .groupBy("offer_type", "hours").agg(F.count(F.lit(1)).alias("n"), F.count("completed_time").alias("n_completed"))
+    by_hours = Window.partitionBy("offer_type").orderBy("hours")
+    at_risk = counts.withColumn("n_open", F.sum("n").over(by_hours.rowsBetween(0, Window.unboundedFollowing))).filter("n_completed > 0")
+    left = F.product(1 - F.col("n_completed") / F.col("n_open")).over(by_hours.rowsBetween(Window.unboundedPreceding, 0))
+    return at_risk.select("offer_type", "hours", "n_open", "n_completed", (1 - left).alias("completed_share"))

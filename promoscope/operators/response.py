@@ -39,12 +39,13 @@ def response_pairs(processed: DataFrame) -> DataFrame:
                                   (F.col("completed_time") - F.col("received_time")).alias("hours"))
 
 
-def hours_distribution(processed: DataFrame) -> DataFrame:
-    """Weighted distribution of pair hours: (hours, n_pairs) over all pairs,
-    from distinct hours per side with their multiplicities."""
+def hours_distribution(processed: DataFrame, *by: Column) -> DataFrame:
+    """Weighted distribution of pair hours: (*by, hours, n_pairs) over all pairs,
+    from distinct hours per side with their multiplicities. ``by`` can use the
+    hours of receipt and completion, ``rt`` and ``ct``."""
     r = _keyed(processed, RECEIVED).groupBy(*KEYS, F.col("time").alias("rt")).agg(F.count(F.lit(1)).alias("nr"))
     c = _keyed(processed, COMPLETED).groupBy(*KEYS, F.col("time").alias("ct")).agg(F.count(F.lit(1)).alias("nc"))
-    return r.join(c, KEYS).groupBy((F.col("ct") - F.col("rt")).alias("hours")) \
+    return r.join(c, KEYS).groupBy(*by, (F.col("ct") - F.col("rt")).alias("hours")) \
         .agg(F.sum(F.col("nr") * F.col("nc")).cast("long").alias("n_pairs"))
 
 

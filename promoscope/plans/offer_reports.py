@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from promoscope.operators import events as E
 from promoscope.operators import offers as O
+from promoscope.operators.shifts import level_shifts
 from promoscope.plans.event_log import processed
 from promoscope.sources.tables import Tables
 
@@ -118,3 +119,11 @@ def best_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 def fastest_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The duration whose completions come soonest after first receipt."""
     return O.fastest(funnel_by_duration(spark, data_dir), "duration_label", "avg_days_to_complete", "duration")
+
+
+def completion_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of steady daily completions per offer type, difficulty and reward."""
+    daily = [df.select(F.lit(series).alias("series_type"), F.col(series).cast("string").alias("series"), "day", "completions")
+             for series, df in (("offer_type", daily_by_type(spark, data_dir)), ("difficulty", daily_by_difficulty(spark, data_dir)),
+                                ("reward", daily_by_reward(spark, data_dir)))]
+    return level_shifts(daily[0].unionByName(daily[1]).unionByName(daily[2]))
