@@ -26,7 +26,8 @@ _DQ = r'"[^"\\\n]*+(?:\\.[^"\\\n]*+)*+"'
 STRING_RE = f"(?:{_SQ}|{_DQ})"
 _DIGITS = r"\d(?:_?\d)*+"
 NUMBER_RE = rf"[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?"
-_SCALAR = rf"(?:{STRING_RE}|{NUMBER_RE}|None|True|False)"
+# Inside dicts, strings may be marked as text, bytes or raw.
+_SCALAR = rf"(?:(?:[uU]|[bB]?[rR]?|[rR][bB]){STRING_RE}|{NUMBER_RE}|None|True|False)"
 _NESTED = _SCALAR
 for _ in range(3):
     _NESTED = rf"(?:{_SCALAR}|[\[({{](?:{_NESTED}|[\s,:])*+[\])}}])"
@@ -58,23 +59,26 @@ def is_dict_literal(text: Column) -> Column:
 
 def _key_prefix(key: str) -> str:
     # Walks whole pairs from the opening brace to the key, so a key-like text
-    # inside a string value is never taken for a key.
-    return rf"^\s*+\{{(?:\s*+{_PAIR}\s*+,)*\s*+(?:'{key}'|\"{key}\")\s*+:\s*+"
+    # inside a string value is never taken for a key. The group is atomic: it ends at the
+    # last entry of the key, whatever its value is.
+    return rf"(?>^\s*+\{{(?:\s*+{_PAIR}\s*+,)*\s*+[uU]?(?:'{key}'|\"{key}\")\s*+:\s*+)"
 
 
 def string_entry(text: Column, key: str) -> Column:
     """Text of the ``key`` entry of a flat dict literal when that entry is a
-    string (without its quotes; escapes are kept as written), else ''.
+    string, else ''. When a key repeats, its last entry counts.
 
-    When a key repeats, the last string-valued occurrence wins. ``key`` must
-    be plain text without quotes or backslashes."""
-    pattern = _key_prefix(key) + r"""(['"])((?:[^'"\\\n]++|\\.|(?!\1)['"])*+)\1"""
-    return F.regexp_extract(text, pattern, 2)
+    Escaped quotes and backslashes are read; other escapes, such as those of
+    line breaks, are kept as written. ``key`` must be plain text without quotes
+    or backslashes."""
+    pattern = _key_prefix(key) + r"""[uU]?(['"])((?:[^'"\\\n]++|\\.|(?!\1)['"])*+)\1"""
+    return F.regexp_replace(F.regexp_extract(text, pattern, 2), r"""\\(['"\\])""", "$1")
 
 
 def number_entry(text: Column, key: str) -> Column:
     """Number held by the ``key`` entry of a flat dict literal: a numeric
-    literal or numeric text; NULL for anything else or a missing key."""
+    literal or numeric text; NULL for anything else or a missing key. When a
+    key repeats, its last entry counts."""
     token = F.regexp_extract(text, _key_prefix(key) + f"({_SCALAR})", 1)
     text = F.regexp_replace(token, r"""^['"]|['"]$""", "")
     return F.when(text.rlike(rf"^\s*{NUMBER_RE}\s*$"), F.replace(text, F.lit("_"), F.lit("")).try_cast("double"))
