@@ -36,23 +36,17 @@ def orphans(processed: DataFrame, customers: DataFrame, offers: DataFrame) -> Da
         .filter(F.col("missing_customer") | F.col("missing_offer"))
 
 
-def cascade_delete(ev: DataFrame, deleted: DataFrame, key: str) -> DataFrame:
-    """Drop events whose ``key`` is among the deleted parent keys."""
-    return ev.join(deleted.select(key).distinct(), key, "left_anti")
+def _with_next(changes: DataFrame, key: str, new_key: str, at: str) -> DataFrame:
+    """(_from, _at, _to, _next): each change with the time of the next change of the id it leads to.
 
-
-def cascade_set_null(ev: DataFrame, deleted: DataFrame, key: str) -> DataFrame:
-    """Keep events of deleted parents with ``key`` set to NULL."""
-    gone = deleted.select(F.col(key).alias("_gone")).distinct()
-    return ev.join(gone, F.col(key) == F.col("_gone"), "left") \
-        .withColumn(key, F.when(F.col("_gone").isNull(), F.col(key))).drop("_gone")
-
-
-def cascade_update(ev: DataFrame, mapping: DataFrame, key: str, new_key: str) -> DataFrame:
-    """Replace ``key`` by ``new_key`` where the mapping has one."""
-    m = mapping.select(F.col(key).alias("_old"), F.col(new_key).alias("_new"))
-    cols = [F.coalesce(F.col("_new"), F.col(key)).alias(key) if c == key else F.col(c) for c in ev.columns]
-    return ev.join(m, F.col(key) == F.col("_old"), "left").select(*cols)
+    Of changes to one id at one time the first in order acts, deletions before all."""
+    ensure_checkpoint_dir(changes.sparkSession)
+    ch = changes.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_from"), F.col(at).alias("_at")) \
+        .agg(F.array_min(F.collect_set(F.struct(F.col(new_key).isNotNull().alias("kept"), F.col(new_key).alias("to"))))["to"]
+             .alias("_to")).checkpoint()
+    later = ch.select(F.col("_from").alias("_to"), F.col("_at").alias("_next"))
+    after = ch.join(later, "_to").filter("_next > _at").groupBy("_from", "_at").agg(F.min("_next").alias("_next"))
+    return ch.join(after, ["_from", "_at"], "left")
 
 
 def resolve_key_changes(current: DataFrame, changes: DataFrame, key: str, new_key: str, at: str) -> DataFrame:
@@ -66,14 +60,8 @@ def resolve_key_changes(current: DataFrame, changes: DataFrame, key: str, new_ke
     Every change has at most one successor, the next change of the id it leads
     to. Chains of successors are followed by doubling: each pass halves what is
     left, so a chain of n changes takes about log2(n) passes."""
-    ensure_checkpoint_dir(changes.sparkSession)
-    # of changes to one id at one time the first in order acts, deletions before all
-    ch = changes.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_from"), F.col(at).alias("_at")) \
-        .agg(F.array_min(F.collect_set(F.struct(F.col(new_key).isNotNull().alias("kept"), F.col(new_key).alias("to"))))["to"]
-             .alias("_to")).checkpoint()
-    later = ch.select(F.col("_from").alias("_to"), F.col("_at").alias("_next"))
-    after = ch.join(later, "_to").filter("_next > _at").groupBy("_from", "_at").agg(F.min("_next").alias("_next"))
-    jumps = ch.join(after, ["_from", "_at"], "left").select(
+    ch = _with_next(changes, key, new_key, at)
+    jumps = ch.select(
         "_from", "_at", F.when(F.col("_next").isNull(), F.col("_from")).otherwise(F.col("_to")).alias("_end"),
         F.coalesce("_next", "_at").alias("_end_at")).checkpoint()
     while True:
@@ -89,6 +77,29 @@ def resolve_key_changes(current: DataFrame, changes: DataFrame, key: str, new_ke
         .select(F.col("_from").alias(key), "final_id", F.col("final_id").isNull().alias("deleted"))
 
 
+def change_counts(current: DataFrame, changes: DataFrame, key: str, new_key: str, at: str) -> DataFrame:
+    """(``key``, ``new_key``, ``at``, n_parents, n_rows) for each change that acts, if ``changes`` are applied one at a time.
+
+    ``current`` holds the initial ids, as (``key``, n_rows). n_parents counts those
+    that the change deletes or renames, and n_rows adds up their rows: what
+    earlier changes led to its id counts too. Changes that change nothing are
+    left out. Chains are added up by doubling, as in ``resolve_key_changes``."""
+    ch = _with_next(changes, key, new_key, at)
+    first = current.join(ch.select(F.col("_from").alias(key), "_at"), key).groupBy(key, "n_rows").agg(F.min("_at").alias("_at")) \
+        .groupBy(F.col(key).alias("_from"), "_at").agg(F.count(F.lit(1)).alias("n"), F.sum("n_rows").alias("n_rows"))
+    sums = ch.join(first, ["_from", "_at"], "left").select(
+        "_from", "_at", "_to", F.when(F.col("_next").isNotNull(), F.col("_to")).alias("_end"), F.col("_next").alias("_end_at"),
+        F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("n_rows", F.lit(0)).alias("n_rows")).checkpoint()
+    while not sums.filter("_end_at is not null").isEmpty():
+        coming = sums.filter("_end_at is not null").groupBy(F.col("_end").alias("_from"), F.col("_end_at").alias("_at")) \
+            .agg(F.sum("n").alias("_n"), F.sum("n_rows").alias("_rows"))
+        onward = sums.select(F.col("_from").alias("_end"), F.col("_at").alias("_end_at"), F.col("_end").alias("_far"), F.col("_end_at").alias("_far_at"))
+        sums = sums.join(coming, ["_from", "_at"], "left").join(onward, ["_end", "_end_at"], "left").select(
+            "_from", "_at", "_to", F.col("_far").alias("_end"), F.col("_far_at").alias("_end_at"),
+            (F.col("n") + F.coalesce("_n", F.lit(0))).alias("n"), (F.col("n_rows") + F.coalesce("_rows", F.lit(0))).alias("n_rows")).checkpoint()
+    return sums.filter("n > 0").select(F.col("_from").alias(key), F.col("_to").alias(new_key), F.col("_at").alias(at), F.col("n").alias("n_parents"), "n_rows")
+
+
 def cascade_member_changes(processed: DataFrame, customers: DataFrame,
                            changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply member deletions and key changes to the events and member table.

@@ -77,16 +77,16 @@ def stored_once(spark: SparkSession, name: str, inputs: list[str], write: Callab
     readers take the same."""
     version = hashlib.sha256(repr((__version__, input_version(spark, inputs))).encode()).hexdigest()[:16]
     location = table_location(spark, os.path.join(name, version))
-    complete = _complete(spark, os.path.dirname(location))
+    complete = complete_folders(spark, f"{os.path.dirname(location)}/*")
     if not complete:
         write(location)
-        complete = _complete(spark, os.path.dirname(location))
+        complete = complete_folders(spark, f"{os.path.dirname(location)}/*")
     return complete[0]
 
 
-def _complete(spark: SparkSession, folder: str) -> list[str]:
-    """The folders in ``folder`` that a finished job has written."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders with names like ``pattern`` that a finished job has written, in order."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
     found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
     return sorted(f.getPath().getParent().toString() for f in found or [])
 
