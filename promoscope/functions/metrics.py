@@ -64,6 +64,7 @@ def days_label(x: Column | str) -> Column:
     return F.concat(_col(x).cast("long").cast("string"), F.lit(" days"))
 
 
-def count_kind(kind: str, event: str = "event") -> Column:
-    """Rows whose event is ``kind``."""
-    return F.count_if(F.col(event) == F.lit(kind))
+def count_kind(kind: str, event: str = "event", n: Column | None = None) -> Column:
+    """Rows whose event is ``kind``. If equal rows were counted before, ``n`` is their number."""
+    of_kind = F.col(event) == F.lit(kind)
+    return F.count_if(of_kind) if n is None else F.coalesce(F.sum(F.when(of_kind, n)), F.lit(0))

@@ -208,14 +208,15 @@ def unweighted_reach_by_age(history: DataFrame, customers: DataFrame) -> DataFra
 def demographic_interactions(processed: DataFrame, customers: DataFrame, offers: DataFrame) -> DataFrame:
     """Weighted stage counts by gender, rule age band, rule income band and
     offer type: each member's whole-history stage counts, weighted by their
-    valid events of that offer type."""
-    weights = join_offers(valid_events(processed), offers) \
-        .groupBy("customer_id", "offer_type").agg(F.count(F.lit(1)).alias("w"))
-    history = processed.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.count_if(F.col("event") == RECEIVED).alias("n_r"),
-        F.count_if(F.col("event") == VIEWED).alias("n_v"),
-        F.count_if(F.col("event") == COMPLETED).alias("n_c"))
-    rows = weights.join(history, "customer_id").join(customers, "customer_id").select(
+    valid events of that offer type.
+
+    The log is counted once, per member and offer type; whole histories add up those few rows."""
+    counts = lookup_offers(processed.filter(F.col("customer_id").isNotNull()), offers).groupBy("customer_id", "offer_type").agg(
+        F.count_if("valid_completion").alias("w"),
+        *[F.count_if(F.col("event") == kind).alias(n) for n, kind in (("n_r", RECEIVED), ("n_v", VIEWED), ("n_c", COMPLETED))])
+    member = Window.partitionBy("customer_id")
+    history = counts.withColumns({n: F.sum(n).over(member) for n in ("n_r", "n_v", "n_c")}).filter("offer_type is not null and w > 0")
+    rows = history.join(customers, "customer_id").select(
         "gender", band(F.col("age"), "rule", "age").alias("age_group"),
         band(F.col("income"), "rule", "income").alias("income_group"), "offer_type", "w",
         "n_r", "n_v", "n_c")

@@ -23,11 +23,16 @@ from promoscope.functions.metrics import COMPLETED, RECEIVED, VIEWED, count_kind
 STAGE_COLUMNS = ("total_sent", "total_viewed", "total_completed")
 
 
-def stage_counts(event: str = "event") -> list[Column]:
+def stage_counts(event: str = "event", n: Column | None = None) -> list[Column]:
     """Row counts of the three stages, named ``total_sent/viewed/completed``."""
-    return [count_kind(RECEIVED, event).alias("total_sent"),
-            count_kind(VIEWED, event).alias("total_viewed"),
-            count_kind(COMPLETED, event).alias("total_completed")]
+    return [count_kind(RECEIVED, event, n).alias("total_sent"),
+            count_kind(VIEWED, event, n).alias("total_viewed"),
+            count_kind(COMPLETED, event, n).alias("total_completed")]
+
+
+def times(log: DataFrame) -> Column:
+    """How many equal events each row of a log stands for: its ``n``, or 1."""
+    return F.col("n") if "n" in log.columns else F.lit(1)
 
 
 def with_rates(df: DataFrame, on_zero: float | None, sent: str = "total_sent",
@@ -45,7 +50,7 @@ def with_rates(df: DataFrame, on_zero: float | None, sent: str = "total_sent",
 def funnel(df: DataFrame, by: Sequence[str], on_zero: float | None = 0.0,
            extra: Sequence[Column] = ()) -> DataFrame:
     """Stage row counts and rates per group of ``by``."""
-    agg = df.groupBy(*by).agg(*stage_counts(), *extra)
+    agg = df.groupBy(*by).agg(*stage_counts(n=times(df)), *extra)
     return with_rates(agg, on_zero)
 
 

@@ -24,13 +24,15 @@ from promoscope.config import ensure_checkpoint_dir
 
 
 def orphans(processed: DataFrame, customers: DataFrame, offers: DataFrame) -> DataFrame:
-    """Event rows whose non-NULL member or offer key has no parent row."""
-    known_c = customers.select(F.col("customer_id").alias("_c")).distinct().withColumn("_has_c", F.lit(True))
-    known_o = offers.select(F.col("offer_id").alias("_o")).distinct().withColumn("_has_o", F.lit(True))
-    ev = processed.join(known_c, F.col("customer_id") == F.col("_c"), "left") \
-        .join(known_o, F.col("offer_id") == F.col("_o"), "left")
-    missing_c = F.col("customer_id").isNotNull() & F.col("_has_c").isNull()
-    missing_o = F.col("offer_id").isNotNull() & F.col("_has_o").isNull()
+    """Event rows whose non-NULL member or offer key has no parent row.
+
+    The ids of the log are checked first; its rows only meet the few that are unknown."""
+    def unknown(key: str, parents: DataFrame) -> DataFrame:
+        return processed.select(key).distinct().join(parents, key, "left_anti").select(F.col(key).alias(f"_{key}"))
+
+    ev = processed.join(unknown("customer_id", customers), F.col("customer_id") == F.col("_customer_id"), "left") \
+        .join(unknown("offer_id", offers), F.col("offer_id") == F.col("_offer_id"), "left")
+    missing_c, missing_o = F.col("_customer_id").isNotNull(), F.col("_offer_id").isNotNull()
     return ev.select("customer_id", "event", "time", "offer_id",
                      missing_c.alias("missing_customer"), missing_o.alias("missing_offer")) \
         .filter(F.col("missing_customer") | F.col("missing_offer"))

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from promoscope.functions.channels import channel_list, split_list_text
 from promoscope.functions.metrics import (
-    COMPLETED, days_label, dollar_label, money_sum, ratio_pct, round_half_up,
+    COMPLETED, count_kind, days_label, dollar_label, money_sum, ratio_pct, round_half_up,
 )
 from promoscope.operators.events import valid_events
-from promoscope.operators.funnel import drop_unsent, funnel, reach, with_rates, zero_filled
+from promoscope.operators.funnel import drop_unsent, funnel, reach, stage_counts, times, with_rates, zero_filled
 
 FUNNEL_COLUMNS = ["total_sent", "total_viewed", "total_completed",
                   "view_rate", "completion_rate", "success_rate"]
@@ -41,6 +41,13 @@ def lookup_offers(ev: DataFrame, offers: DataFrame) -> DataFrame:
     return ev.join(of, "offer_id", "left")
 
 
+def counted_events(processed: DataFrame) -> DataFrame:
+    """The log's offer events with equal rows counted in ``n``: a few rows for each offer
+    and day, from which the funnel and ROI reports give the same as from the log."""
+    return processed.filter(F.col("offer_id").isNotNull()).groupBy("offer_id", "event", "day", "valid_completion", "amount") \
+        .agg(F.count(F.lit(1)).alias("n"))
+
+
 def offer_channels(offers: DataFrame) -> DataFrame:
     """(offer_id, channel) pairs from each offer's channel list literal."""
     return offers.select("offer_id", F.explode(channel_list(F.col("channels"))).alias("channel")) \
@@ -109,7 +116,8 @@ def reach_by_reward(processed: DataFrame, offers: DataFrame) -> DataFrame:
 def funnel_by_duration(processed: DataFrame, offers: DataFrame) -> DataFrame:
     """Row funnel per duration with the mean completion day minus the group's
     earliest receipt day (not each completion's own receipt), to 1 place."""
-    extra = [F.avg(F.when(F.col("event") == COMPLETED, F.col("day"))).alias("_avg_done"),
+    done = F.when(F.col("event") == COMPLETED, times(processed))
+    extra = [(F.sum(done * F.col("day")) / F.sum(done)).alias("_avg_done"),
              F.min(F.when(F.col("event") == "offer received", F.col("day"))).alias("_first_sent")]
     out = drop_unsent(funnel(join_offers(valid_events(processed), offers), ["duration"],
                              on_zero=0.0, extra=extra))
@@ -124,10 +132,7 @@ def funnel_by_channel(processed: DataFrame, offers: DataFrame) -> DataFrame:
 
     Counts are taken per offer first and then spread over the offer's
     channels, so no event row is copied."""
-    per_offer = join_offers(valid_events(processed), offers).groupBy("offer_id").agg(
-        *[F.count_if(F.col("event") == k).alias(n) for k, n in
-          (("offer received", "total_sent"), ("offer viewed", "total_viewed"),
-           (COMPLETED, "total_completed"))])
+    per_offer = join_offers(valid_events(processed), offers).groupBy("offer_id").agg(*stage_counts(n=times(processed)))
     per_channel = per_offer.join(offer_channels(offers), "offer_id").groupBy("channel").agg(
         *[F.sum(c).cast("long").alias(c) for c in ("total_sent", "total_viewed", "total_completed")])
     return drop_unsent(with_rates(per_channel, 0.0)).select("channel", *FUNNEL_COLUMNS)
@@ -159,9 +164,10 @@ def effectiveness_score(by_type: DataFrame) -> DataFrame:
 def roi_by_difficulty(processed: DataFrame, offers: DataFrame) -> DataFrame:
     """Reward paid against required spend per difficulty, all completions."""
     done = join_offers(processed.filter(F.col("event") == COMPLETED), offers)
+    n = times(processed)
     agg = done.groupBy("difficulty").agg(
-        F.count(F.lit(1)).alias("num_completions"),
-        F.sum("offer_reward").cast("long").alias("_reward"))
+        F.sum(n).cast("long").alias("num_completions"),
+        F.sum(F.col("offer_reward") * n).cast("long").alias("_reward"))
     required = (F.col("difficulty").cast("long") * F.col("num_completions"))
     return agg.select(
         "difficulty", dollar_label("difficulty").alias("spend_level"), "num_completions",
@@ -198,9 +204,10 @@ def roi_by_reward(processed: DataFrame, offers: DataFrame, amount: str = "amount
     column revenue is read from."""
     ev = join_offers(valid_events(processed), offers)
     done = F.col("event") == COMPLETED
+    n = times(processed)
     agg = ev.groupBy("offer_reward").agg(
-        F.count_if(done).alias("completions"),
-        F.coalesce(money_sum(F.when(done, F.col(amount))), F.lit(0.0)).alias("total_revenue"))
+        count_kind(COMPLETED, n=n).alias("completions"),
+        F.coalesce(money_sum(F.when(done, F.col(amount) * n)), F.lit(0.0)).alias("total_revenue"))
     cost = F.col("offer_reward").cast("long") * F.col("completions")
     net = F.col("total_revenue") - cost
     roi = F.when(cost == 0, F.lit(0.0)).otherwise(

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from promoscope.config import ensure_checkpoint_dir
 from promoscope.functions.bands import band, equal_width_bin
 from promoscope.functions.metrics import COMPLETED, RECEIVED, VIEWED, ratio_pct, round_half_up
 from promoscope.operators.offers import lookup_offers
@@ -104,7 +105,9 @@ def equal_width_histogram(dist: DataFrame, value: str, weight: str | None, bins:
 
 def response_histogram(processed: DataFrame, bins: int = 50) -> DataFrame:
     """Pair hours in ``bins`` equal-width bins; no rows without pairs."""
-    return equal_width_histogram(hours_distribution(processed), "hours", "n_pairs", bins, "n_pairs")
+    # as many rows as there are numbers of hours, needed several times
+    ensure_checkpoint_dir(processed.sparkSession)
+    return equal_width_histogram(hours_distribution(processed).checkpoint(), "hours", "n_pairs", bins, "n_pairs")
 
 
 # ---------------------------------------------------------------- by segment

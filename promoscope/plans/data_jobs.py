@@ -246,12 +246,22 @@ def _z(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.standardize(customer_features(spark, data_dir)).checkpoint()
 
 
+def _sweep_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members with their cluster for each number of clusters, fitted once for both sweeps."""
+    def write(path: str) -> None:
+        z = _z(spark, data_dir)
+        M.sweep_labels(z, M.sweep_models(z)).write.parquet(path)
+
+    inputs = [table_file(data_dir, n) for n in ("reward_events", "reward_offers", "reward_customers")]
+    return spark.read.parquet(stored_once(spark, "cluster_labels", inputs, write))
+
+
 def elbow_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.elbow_sweep(_z(spark, data_dir))
+    return M.elbow_sweep(_sweep_labels(spark, data_dir))
 
 
 def silhouette_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.silhouette_sweep(_z(spark, data_dir))
+    return M.silhouette_sweep(_sweep_labels(spark, data_dir))
 
 
 def cluster_customers(spark: SparkSession, data_dir: str) -> DataFrame:

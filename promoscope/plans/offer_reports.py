@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promoscope.config import ensure_checkpoint_dir
 from promoscope.operators import events as E
 from promoscope.operators import offers as O
 from promoscope.operators.shifts import level_shifts
@@ -100,19 +101,18 @@ def peak_completion_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best group per offer report and metric."""
+    """Best group per offer report and metric. The log is counted once for all reports."""
+    ensure_checkpoint_dir(spark)
+    log, offers = O.counted_events(processed(spark, data_dir)).checkpoint(), Tables(spark, data_dir).offers
     rates = ["view_rate", "completion_rate", "success_rate"]
     return O.best_by_metric([
-        ("type", funnel_by_type(spark, data_dir), "offer_type", None, rates),
-        ("difficulty", funnel_by_difficulty(spark, data_dir), "spend_level", "difficulty", rates),
-        ("difficulty", roi_by_difficulty(spark, data_dir), "spend_level", "difficulty",
-         ["roi", "num_completions", "total_reward"]),
-        ("reward", funnel_by_reward(spark, data_dir), "reward_level", "reward",
-         ["completion_rate", "success_rate"]),
-        ("reward", roi_by_reward(spark, data_dir), "reward_level", "reward", ["roi"]),
-        ("duration", funnel_by_duration(spark, data_dir), "duration_label", "duration",
-         ["completion_rate", "success_rate"]),
-        ("channel", funnel_by_channel(spark, data_dir), "channel", None, ["view_rate", "completion_rate"]),
+        ("type", O.funnel_by_type(log, offers), "offer_type", None, rates),
+        ("difficulty", O.funnel_by_difficulty(log, offers), "spend_level", "difficulty", rates),
+        ("difficulty", O.roi_by_difficulty(log, offers), "spend_level", "difficulty", ["roi", "num_completions", "total_reward"]),
+        ("reward", O.funnel_by_reward(log, offers), "reward_level", "reward", ["completion_rate", "success_rate"]),
+        ("reward", O.roi_by_reward(log, offers), "reward_level", "reward", ["roi"]),
+        ("duration", O.funnel_by_duration(log, offers), "duration_label", "duration", ["completion_rate", "success_rate"]),
+        ("channel", O.funnel_by_channel(log, offers), "channel", None, ["view_rate", "completion_rate"]),
     ])
 
 

@@ -37,11 +37,17 @@ def test_silhouette_matches_brute_force(spark, block_rows):
     rows = [(f"m{i}", *map(float, p)) for i, p in enumerate(pts)]
     z = _z_frame(spark, rows)
     ks = [2, 3, 5]
-    got = {r["k"]: r["silhouette"] for r in M.silhouette_sweep(z, ks=ks, block_rows=block_rows).collect()}
-    labels = M.sweep_labels(z, M.sweep_models(z, ks)).toPandas().set_index("customer_id")
+    fitted = M.sweep_labels(z, M.sweep_models(z, ks)).cache()
+    got = {r["k"]: r["silhouette"] for r in M.silhouette_sweep(fitted, ks=ks, block_rows=block_rows).collect()}
+    inertia = {r["k"]: r["inertia"] for r in M.elbow_sweep(fitted, ks=ks).collect()}
+    labels = fitted.toPandas().set_index("customer_id")
     for k in ks:
         lab = labels.loc[[r[0] for r in rows], f"label_{k}"].to_numpy().astype(int)
         assert got[k] == pytest.approx(_brute_silhouette(pts, lab), abs=1e-9)
+        means = np.array([pts[lab == c].mean(0) for c in range(k)])
+        apart = ((pts[:, None] - means[None]) ** 2).sum(-1)
+        assert inertia[k] == pytest.approx(apart.min(1).sum(), abs=1e-6)
+        assert np.allclose(apart.min(1), apart[np.arange(len(pts)), lab])  # each sits with its nearest centroid
     assert sorted(got) == ks
 
 
