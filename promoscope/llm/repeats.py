@@ -5,7 +5,9 @@ content alone: the least of its hashed k-grams. Equal windows therefore have
 equal anchors, and a stretch of windows with one anchor is a *piece*. Only pieces
 whose anchor occurs again can hold a repeated window. Pieces that recur whole
 need no further look; the others are laid end to end in bounded blocks, whose
-suffix arrays put equal windows side by side.
+suffix arrays put equal windows side by side. If an anchor has too many different
+pieces for one block, these are cut again at further anchors, chosen by other
+hashes, until the groups are small enough.
 """
 
 from __future__ import annotations
@@ -19,49 +21,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promoscope.llm.storage import stored
-from promoscope.llm.tokens import Texts, in_parts
+from promoscope.llm.tokens import FACTOR, Texts, in_parts, mixed
 
 GRAM = 48
 #: Low bits of an ordering key that hold a place; a text may have up to this many bytes.
 PLACE_BITS = 30
-#: Different pieces of one anchor that are compared in one block; the rest of a larger group goes to other blocks.
+#: Different pieces of one anchor that are compared in one block; those of a larger group are cut again.
 PIECES_TOGETHER = 1000
+#: Anchors that a window has each time pieces are cut again. Windows that differ in one place mostly have another one.
+MORE_ANCHORS = 4
+#: Times that pieces are cut again. Only strings that repeat themselves are still alike then, and these have few different windows.
+CUTS = 6
 BLOCK_BYTES = 1 << 18
 #: Stands between pieces; it occurs in no UTF-8 text.
 BREAK = b"\xff"
 
 
-def _pieces(texts: Texts, size: int) -> tuple[np.ndarray, ...]:
+def _pieces(texts: Texts, size: int, cuts: int = 0) -> tuple[np.ndarray, ...]:
     """(text, first, last, anchor, piece): each run of windows that share an anchor,
     by the starts of its first and last window in the text, with hashes of the
-    anchor and of the run's bytes."""
+    anchor and of the run's bytes. After ``cuts`` earlier ones, runs share several new anchors."""
     n = len(texts.data)
     grams_in_window = size - GRAM + 1
     if n < size:
         return tuple(np.zeros(0, np.int64) for _ in range(5))
     at = np.arange(n - GRAM + 1)
     grams = texts.hashes(at, at + GRAM)
-    low = np.uint64((1 << PLACE_BITS) - 1)
-    least, span = grams & ~low | at.astype(np.uint64), 1
-    while 2 * span <= grams_in_window:
-        least = np.minimum(least[:-span], least[span:])
-        span *= 2
-    rest = grams_in_window - span
-    least = np.minimum(least[:len(least) - rest], least[rest:])
-    anchors = (least & low).astype(np.int64)
-    starts = np.arange(len(anchors))
+    starts = np.arange(n - size + 1)
     of = texts.of(starts)
     whole = starts + size <= texts.offsets[of + 1]
-    starts, of, anchors = starts[whole], of[whole], anchors[whole]
+    starts, of = starts[whole], of[whole]
     if not len(starts):
         return tuple(np.zeros(0, np.int64) for _ in range(5))
-    new = np.flatnonzero(np.concatenate(([True], (anchors[1:] != anchors[:-1]) | (of[1:] != of[:-1]))))
-    first, last = starts[new], starts[np.concatenate((new[1:], [len(starts)])) - 1]
-    anchor, of = anchors[new], of[new]
-    return (of, first - texts.offsets[of], last - texts.offsets[of], grams[anchor].view(np.int64),
+    changes, anchor = of[1:] != of[:-1], np.zeros(len(starts), np.uint64)
+    for k in range(MORE_ANCHORS if cuts else 1):
+        salt = np.uint64(cuts * MORE_ANCHORS + k)
+        places = _least(mixed(grams + salt * np.uint64(FACTOR)) if cuts else grams, grams_in_window)[starts]
+        changes |= places[1:] != places[:-1]
+        anchor = mixed(anchor + grams[places]) if cuts else grams[places]
+    new = np.flatnonzero(np.concatenate(([True], changes)))
+    first, last, of = starts[new], starts[np.concatenate((new[1:], [len(starts)])) - 1], of[new]
+    return (of, first - texts.offsets[of], last - texts.offsets[of], anchor[new].view(np.int64),
             texts.hashes(first, last + size).view(np.int64))
 
 
+def _least(keys: np.ndarray, width: int) -> np.ndarray:
+    """For every stretch of ``width`` keys, the place of the least one."""
+    low = np.uint64((1 << PLACE_BITS) - 1)
+    least, span = keys & ~low | np.arange(len(keys), dtype=np.uint64), 1
+    while 2 * span <= width:
+        least = np.minimum(least[:-span], least[span:])
+        span *= 2
+    rest = width - span
+    return (np.minimum(least[:len(least) - rest], least[rest:]) & low).astype(np.int64)
+
+
 def suffix_array(text: bytes, depth: int) -> np.ndarray:
     """Starts of all suffixes in the order of their first ``depth`` bytes.
 
@@ -114,8 +128,8 @@ def _equal_neighbours(text: bytes, order: np.ndarray, size: int) -> np.ndarray:
 def _compare(block: list[tuple], size: int) -> list[tuple]:
     """Rows (anchor, piece, first, last, window) for one block of (anchor, piece, split, bytes).
 
-    A row without ``window`` is a run of repeated windows. For anchors spread
-    over several blocks, each different window gives a row with its hash.
+    A row without ``window`` is a run of repeated windows. For anchors that are
+    spread over several blocks in the end, each different window gives a row with its hash.
     """
     text = BREAK.join(p[3] for p in block) + BREAK
     order = suffix_array(text, size)
@@ -135,9 +149,11 @@ def _compare(block: list[tuple], size: int) -> list[tuple]:
     return rows
 
 
-def repeated_windows(docs: DataFrame, size: int = 400) -> DataFrame:
+def repeated_windows(docs: DataFrame, size: int = 400, cuts: int = 0) -> DataFrame:
     """(doc_id, text_hash, first, last): the starts of all windows of ``size`` bytes in
-    ``docs(doc_id, text)`` that start anywhere else too, as runs from first to last."""
+    ``docs(doc_id, text)`` that start anywhere else too, as runs from first to last.
+
+    ``cuts`` tells how often the texts have been cut at anchors before."""
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
@@ -145,7 +161,7 @@ def repeated_windows(docs: DataFrame, size: int = 400) -> DataFrame:
         for batch in batches:
             row = 0
             for texts in Texts.blocks(batch.column(1)):
-                of, first, last, anchor, piece = _pieces(texts, size)
+                of, first, last, anchor, piece = _pieces(texts, size, cuts)
                 rows = pa.array(of + row)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(rows), batch.column(2).take(rows), *map(pa.array, (first, last, anchor, piece))],
@@ -172,11 +188,17 @@ def repeated_windows(docs: DataFrame, size: int = 400) -> DataFrame:
            .select("w.anchor", "w.piece", "w.kinds",
                    F.substring(data, (F.col("w.first") + 1).cast("int"), (F.col("w.last") - F.col("w.first") + size).cast("int")).alias("data"))
            .dropDuplicates(["anchor", "piece"]))
+    if cuts < CUTS and not kinds.where(F.col("kinds") > PIECES_TOGETHER).isEmpty():
+        cut = stored(cut, "text-pieces-to-compare")
+        again = repeated_windows(cut.where(F.col("kinds") > PIECES_TOGETHER).select(
+            F.struct("anchor", "piece").alias("doc_id"), F.col("data").alias("text")), size, cuts + 1)
+        whole = whole.union(again.select("doc_id.anchor", "doc_id.piece", "first", "last"))
+        cut = cut.where(F.col("kinds") <= PIECES_TOGETHER)
     part = F.pmod("piece", F.ceil(F.col("kinds") / PIECES_TOGETHER))
     grouped = cut.withColumn("part", part).repartition("anchor", "part").sortWithinPartitions("anchor", "part")
 
     found = stored(grouped.mapInArrow(
-        _comparison(size), "anchor long, piece long, start long, stop long, window binary"), "text-piece-runs")
+        _comparison(size, PIECES_TOGETHER), "anchor long, piece long, start long, stop long, window binary"), "text-piece-runs")
     elsewhere = found.where("window is not null").groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
     runs = whole.union(found.where("window is null").drop("window")).union(
         found.join(elsewhere, "window", "left_semi").select("anchor", "piece", "start", "stop"))
@@ -184,7 +206,7 @@ def repeated_windows(docs: DataFrame, size: int = 400) -> DataFrame:
         "doc_id", "text_hash", (F.col("first") + F.col("start")).alias("first"), (F.col("first") + F.col("stop")).alias("last"))
 
 
-def _comparison(size: int):
+def _comparison(size: int, together: int):
     """The task that compares pieces, which arrive in order of anchor and part."""
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         block, held, group = [], 0, None
@@ -195,7 +217,7 @@ def _comparison(size: int):
                     yield block
                     block, held = [], 0
                 group = anchor, part
-                block.append((anchor, piece, kinds > PIECES_TOGETHER, data))
+                block.append((anchor, piece, kinds > together, data))
                 held += len(data)
         if block:
             yield block

@@ -38,8 +38,9 @@ def made_up_texts():
 
 def test_repeated_strings(spark, monkeypatch):
     texts = made_up_texts()
-    for together in (1000, 3):  # the second spreads the pieces of an anchor over several blocks
+    for together, cuts in ((1000, 6), (3, 6), (3, 0)):  # in one block, cut again, and spread over several blocks
         monkeypatch.setattr(repeats, "PIECES_TOGETHER", together)
+        monkeypatch.setattr(repeats, "CUTS", cuts)
         got = repeats.remove_repeats(table(spark, texts), 400).orderBy("doc_id").collect()
         assert [(bytes(r.kept), *tuple(r)[2:]) for r in got] == list(plain_removal(texts, 400))
     assert repeats.remove_repeats(table(spark, []), 400).collect() == []
