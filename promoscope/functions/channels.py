@@ -24,8 +24,3 @@ def split_list_text(channels: Column) -> Column:
     trimmed of spaces; quotes survive, and ``[]`` gives the empty piece."""
     pieces = F.split(F.translate(channels, "[]", ""), ",")
     return F.transform(pieces, lambda p: F.trim(p))
-
-
-def has_channel(channels: Column, name: str) -> Column:
-    """True when the parsed list holds ``name``."""
-    return F.coalesce(F.array_contains(channel_list(channels), F.lit(name)), F.lit(False))

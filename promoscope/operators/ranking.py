@@ -6,9 +6,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from promoscope.config import ensure_checkpoint_dir
+
 OFFER_TRAITS = ["difficulty", "reward", "duration"]
 MEMBER_TRAITS = ["age", "older", "income", "richer"]
 
@@ -71,3 +73,48 @@ def rank_offers(journeys: DataFrame, members: DataFrame, clean: DataFrame, offer
     scored = learn_chances(journeys, traits, offers).transform(pairs).select(
         "customer_id", "offer_id", vector_to_array("probability")[1].alias("score"))
     return scored.withColumn("rank", F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "offer_id")))
+
+
+def _steps(choices: Column) -> Column:
+    """From no offer up to a member's best one, by steps that each buy the most completions a dollar.
+
+    ``choices`` are a member's offers as (offer_id, score, cost); a step has the
+    offer to change to and what a dollar buys (``gain``), less with every step."""
+    step = "struct<gain: double, score: double, cost: double, offer_id: string>"
+    nothing = F.array().cast(f"array<{step}>")
+
+    def climb(taken: Column, _: Column) -> Column:
+        last = F.try_element_at(taken, F.lit(-1))
+        score, cost = F.coalesce(last["score"], F.lit(0.0)), F.coalesce(last["cost"], F.lit(0.0))
+        better = F.transform(F.filter(choices, lambda o: o["score"] > score), lambda o: F.struct(
+            F.when(o["cost"] > cost, (o["score"] - score) / (o["cost"] - cost)).otherwise(float("inf")).alias("gain"),
+            o["score"].alias("score"), o["cost"].alias("cost"), o["offer_id"].alias("offer_id")))
+        return F.concat(taken, F.array_compact(F.array(F.array_max(better)))).cast(f"array<{step}>")
+
+    return F.aggregate(choices, nothing, climb)
+
+
+def plan_offers(ranked: DataFrame, offers: DataFrame, budget: float | None = None) -> DataFrame:
+    """One offer at most for each member, so that a budget buys as many completions as possible.
+
+    ``ranked`` comes from ``rank_offers``. An offer is expected to cost its
+    reward times the chance of its completion. By default the budget is half of
+    what every member's first offer would cost. The steps of all members are taken in
+    order of what a dollar buys, until the budget is spent: no other plan within
+    it brings one completion more."""
+    ensure_checkpoint_dir(ranked.sparkSession)
+    priced = ranked.join(offers.select("offer_id", "reward"), "offer_id").withColumn("cost", F.col("score") * F.col("reward"))
+    choices = priced.groupBy("customer_id").agg(F.collect_list(F.struct("offer_id", "score", "cost")).alias("choices"),
+                                                F.sum(F.when(F.col("rank") == 1, F.col("cost"))).alias("first_cost"))
+    steps = choices.select("customer_id", "first_cost", F.posexplode(_steps(F.col("choices"))).alias("step", "to")).select("customer_id", "first_cost", "step", "to.*")
+    order = [F.desc("gain"), "customer_id", "step"]
+    before = F.coalesce(F.lag("cost").over(Window.partitionBy("customer_id").orderBy("step")), F.lit(0.0))
+    # sorted over all members, in parts of which each is added up by itself
+    dealt = steps.withColumn("more", F.col("cost") - before).repartitionByRange(*order).withColumn("part", F.spark_partition_id()).checkpoint()
+    parts = dealt.groupBy("part").agg(F.sum("more").alias("sum"))
+    earlier = parts.select("part", (F.sum("sum").over(Window.orderBy("part")) - F.col("sum")).alias("earlier"))
+    limit = F.lit(budget) if budget is not None else dealt.filter("step = 0").agg(F.sum("first_cost") / 2).scalar()
+    spent = F.col("earlier") + F.sum("more").over(Window.partitionBy("part").orderBy(*order))
+    return dealt.join(earlier, "part").withColumn("spent", spent).filter(F.col("spent") <= limit) \
+        .groupBy("customer_id").agg(F.max_by(F.struct("offer_id", "score", "cost"), "step").alias("to")) \
+        .select("customer_id", "to.offer_id", "to.score", F.col("to.cost").alias("expected_cost"))

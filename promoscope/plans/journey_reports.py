@@ -42,6 +42,11 @@ def rank_offers_for_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.rank_offers(offer_journeys(spark, data_dir), t.customers, clean_customers(spark, data_dir), t.offers)
 
 
+def plan_next_offers(spark: SparkSession, data_dir: str, budget: float | None = None) -> DataFrame:
+    """Which offer each member gets next, within a budget for rewards."""
+    return K.plan_offers(rank_offers_for_members(spark, data_dir), Tables(spark, data_dir).offers, budget)
+
+
 def completion_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each offer type's journeys completed within so many hours."""
     return Y.completion_curve(offer_journeys(spark, data_dir), processed(spark, data_dir), Tables(spark, data_dir).offers)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from promoscope.operators import dashboard
 from promoscope.operators import demographics as D
 from promoscope.plans.event_log import processed
 from promoscope.plans.sinks import publish_table, stored_once
@@ -28,6 +29,7 @@ age_income_matrix = _member_report(D.age_income_matrix)
 offer_preferences = _member_report(D.offer_preferences)
 demographic_interactions = _member_report(D.demographic_interactions)
 enriched_events = _member_report(D.enriched_events)
+dashboard_reach = _member_report(dashboard.dashboard_reach)
 
 
 def _history(spark: SparkSession, data_dir: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import ast
+import itertools
 import os
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
@@ -168,3 +169,18 @@ def test_noise_has_its_mean_and_deviation(spark):
     noise = spark.range(100_000).select(gaussian_noise(F.col("id").cast("string"), 3.0, 42, "test").alias("x"))
     mean, deviation, inside = noise.agg(F.avg("x"), F.stddev("x"), F.avg((F.abs("x") < 3).cast("int"))).first()
     assert abs(mean) < 0.05 and abs(deviation - 3) < 0.05 and abs(inside - 0.6827) < 0.01
+
+
+def test_dashboard_reach(spark, case):
+    folder, events, offers, members = case
+    bands = {b["customer_id"]: b for b in M.customer_bands(spark, folder).collect()}
+    people = {m["customer_id"]: m for m in members}
+    reached = defaultdict(lambda: (set(), set(), set()))
+    for e in events:
+        if e["valid_completion"] and e["offer_id"] in offers and e["customer_id"] in people:
+            b, o = bands[e["customer_id"]], offers[e["offer_id"]]
+            sets = [{None, v} for v in (o["offer_type"], people[e["customer_id"]]["gender"], b["demographic_age"], b["demographic_income"])]
+            for kind, channel, *rest in itertools.product(sets[0], {None, *channels(o)}, *sets[1:]):
+                reached[kind, channel, *rest][STAGES.index(e["event"])].add(e["customer_id"])
+    got = {tuple(r)[:5]: tuple(r)[5:] for r in M.dashboard_reach(spark, folder).collect()}
+    assert got == {k: tuple(map(len, v)) for k, v in reached.items()}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -49,3 +50,27 @@ def test_members_differ_by_what_they_completed_before(spark):
     assert K.rank_offers(journeys.limit(0), members, members, offers).isEmpty()
     never = K.rank_offers(journeys.withColumn("completed_time", F.lit(None)), members, members, offers)
     assert never.count() == 600 and never.agg(F.max("score")).first()[0] < 0.01
+
+
+def plain_plan(choices, budget, step=1):
+    """The most completions that whole-number costs within the budget can buy, one offer a member."""
+    best = [0.0] * (budget + 1)
+    for offers in choices:
+        best = [max([best[b], *(best[b - cost] + score for score, cost in offers if cost <= b)]) for b in range(budget + 1)]
+    return best[budget]
+
+
+def test_plan_is_within_one_completion_of_the_best(spark):
+    rng = random.Random(3)
+    for budget in (None, 0, 7, 60, 10_000):
+        # made up: chances of halves, so that costs are whole numbers
+        members = [{o: rng.choice([0, 0.5, 1.0]) for o in "abcd"} for _ in range(60)]
+        rewards = {"a": 0 if budget == 7 else 2, "b": 4, "c": 10, "d": 20}
+        rows = [(f"m{i}", o, float(s), k) for i, of in enumerate(members) for k, (o, s) in enumerate(sorted(of.items(), key=lambda x: (-x[1], x[0])), 1)]
+        got = K.plan_offers(spark.createDataFrame(rows, "customer_id string, offer_id string, score double, rank int"),
+                            spark.createDataFrame(list(rewards.items()), "offer_id string, reward int"), budget).collect()
+        limit = sum(s * rewards[o] for _, o, s, k in rows if k == 1) / 2 if budget is None else budget
+        assert len({r["customer_id"] for r in got}) == len(got) and sum(r["expected_cost"] for r in got) <= limit + 0.005
+        assert all(r["score"] == members[int(r["customer_id"][1:])][r["offer_id"]] and r["expected_cost"] == r["score"] * rewards[r["offer_id"]] for r in got)
+        best = plain_plan([[(s, int(s * rewards[o])) for o, s in of.items()] for of in members], int(limit))
+        assert sum(r["score"] for r in got) > best - 1
