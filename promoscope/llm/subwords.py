@@ -188,3 +188,20 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, piece_ids array<int>, n_pieces int, exact boolean")
+
+
+def decode(encoded: DataFrame, model_file: str) -> DataFrame:
+    """(doc_id, text) of every row of ``encoded(doc_id, piece_ids)``, with the model that ``encode`` used.
+
+    Ids of control pieces stand for nothing, and bytes that are no UTF-8 text
+    become U+FFFD. NULL ids give a NULL text; other columns are ignored."""
+    model = Path(model_file).read_bytes()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = _table_in_use(model)
+        for batch in in_parts(batches):
+            texts = [None if ids is None else pieces.decode(np.array(ids, np.int64)) for ids in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
+
+    kind = encoded.schema["doc_id"].dataType.simpleString()
+    return encoded.select("doc_id", "piece_ids").mapInArrow(run, f"doc_id {kind}, text string")

@@ -57,6 +57,16 @@ def test_subwords_match_the_tokenizer_library(spark):
         assert got[i].piece_ids == library.encode(text or "") and got[i].exact and got[i].n_pieces == len(got[i].piece_ids)
 
 
+def test_stored_ids_become_texts_again(spark):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = [*ODD, "  two  spaces \r\n", "日本語 🎉 naïve", "word", "word"]
+    encoded = subwords.encode(rows(spark, texts), model)
+    assert {r.doc_id: r.text for r in subwords.decode(encoded, model).collect()} == {i: t or "" for i, t in enumerate(texts)}
+    odd = spark.createDataFrame([(1, None), (2, []), (3, [1, 2]), (4, [3 + 0xC3])], "doc_id long, piece_ids array<int>")
+    assert sorted((r.doc_id, r.text is None) for r in subwords.decode(odd, model).collect()) == [(1, True), (2, False), (3, False), (4, False)]
+    assert subwords.decode(encoded.limit(0), model).isEmpty() and subwords.encode(rows(spark, []), model).isEmpty()
+
+
 def test_language_of_texts_without_letters(spark):
     filters = language_id.learn(spark.createDataFrame([("some words of a language ½",  "en")], "text string, lang string"))
     got = language_id.identify(rows(spark, ["½", "Ⅷ ²", "12", None, "words"]), filters).orderBy("doc_id").collect()
