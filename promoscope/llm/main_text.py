@@ -39,9 +39,10 @@ HIDDEN_TAG = re.compile(
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|textarea)\b.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>"
+    r"|<[!?][^<>]*(?:>|(?=<))"
     rf"|<(?:{'|'.join(sorted(HIDDEN))})\b"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.I | re.S)
+    # a tag that is never closed ends where the next one begins, so the search goes no further
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|(?=<))", re.I | re.S)
 ATTRIBUTE = re.compile(r"(class|id|role|data-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORD = re.compile(r"[a-z]+")
 
@@ -82,6 +83,7 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     texts: list[tuple[int, str]] = []
     parts: list[str] = []
     links = at = 0
+    opened: Counter[str] = Counter()  # the tags in ``stack``
     hidden = hidden_ends(page)
 
     def close_text() -> None:
@@ -106,16 +108,19 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
             close_text()
             links = 0
             if closing:
-                k = next((k for k in range(len(stack) - 1, 0, -1) if elements[stack[k]].tag == tag), 0)
-                if k:
-                    del stack[k:]
+                while opened[tag]:
+                    last = elements[stack.pop()].tag
+                    opened[last] -= 1
+                    if last == tag:
+                        break
                 continue
             if elements[stack[-1]].tag == "p" or tag in SIBLINGS and elements[stack[-1]].tag == tag:
-                stack.pop()
+                opened[elements[stack.pop()].tag] -= 1
             found = {a[1].lower(): a[2] or a[3] or a[4] or "" for a in ATTRIBUTE.finditer(m[4])} if m[4] else {}
             names = tuple(sorted({w for k, v in found.items() if k != LABEL for w in WORD.findall(v.lower())}))
             elements.append(Element(stack[-1], tag, names, found.get(LABEL)))
             stack.append(len(elements) - 1)
+            opened[tag] += 1
     parts.append(page[at:])
     close_text()
     return elements, texts

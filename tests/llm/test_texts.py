@@ -3,6 +3,7 @@
 import collections
 import os
 import re
+import time
 
 import sentencepiece
 
@@ -57,6 +58,14 @@ def test_subwords_match_the_tokenizer_library(spark):
         assert got[i].piece_ids == library.encode(text or "") and got[i].exact and got[i].n_pieces == len(got[i].piece_ids)
 
 
+def test_long_pages_take_time_in_proportion():
+    for page in ("<a " * 200_000, "<! " * 200_000, '<p class="' * 200_000, "<div>" * 50_000 + "</p>" * 50_000, "<div>" * 50_000 + "</div>" * 50_000):
+        began = time.process_time()
+        main_text.parse(page)
+        assert time.process_time() - began < 10  # with its square, each would take minutes
+    assert [t for _, t in main_text.parse("<a <p>Kept</p> 1 < 2 <b")[1]] == ["Kept", "1 < 2 <b"]
+
+
 def test_stored_ids_become_texts_again(spark):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     texts = [*ODD, "  two  spaces \r\n", "日本語 🎉 naïve", "word", "word"]
