@@ -41,14 +41,15 @@ def run_query(writer, available_now: bool) -> StreamingQuery:
 # ---------------------------------------------------------------- processed events
 
 def start_process_events(spark: SparkSession, landing_dir: str, offers: DataFrame, out_dir: str,
-                         checkpoint_dir: str, available_now: bool = True, files_per_batch: int = 100) -> StreamingQuery:
-    """Append parsed events to the processed events store, batch by batch.
+                         checkpoint_dir: str, name: str = "live_processed_events", available_now: bool = True,
+                         files_per_batch: int = 100) -> StreamingQuery:
+    """Append parsed events to the catalog table ``name``, batch by batch.
 
     The store keeps three append-only parts: rows whose flag can never change
     (everything but completions, flag true), completions, and the receipt
-    windows (covered member/offer/day keys). ``read_processed_events`` joins
-    completions with the windows when read, so a receipt that arrives after
-    its completion -- even days later -- still validates it."""
+    windows (covered member/offer/day keys). The table joins completions with
+    the windows when read, so a receipt that arrives after its completion --
+    even days later -- still validates it."""
     offers = offers.select("offer_id", "duration")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -61,22 +62,22 @@ def start_process_events(spark: SparkSession, landing_dir: str, offers: DataFram
             .parquet(os.path.join(out_dir, "completions", part))
         covered_days(parsed, offers).write.mode("overwrite").parquet(os.path.join(out_dir, "windows", part))
         parsed.unpersist()
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_processed_query(out_dir)}")
 
     writer = read_event_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(write_batch) \
         .option("checkpointLocation", checkpoint_dir)
     return run_query(writer, available_now)
 
 
-def read_processed_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The processed events written so far by ``start_process_events``."""
-    rows = spark.read.parquet(os.path.join(out_dir, "rows")).select(*PROCESSED_COLUMNS)
-    done = spark.read.parquet(os.path.join(out_dir, "completions")).select(*PROCESSED_COLUMNS[:-1])
-    windows = spark.read.parquet(os.path.join(out_dir, "windows")) \
-        .select("customer_id", "offer_id", "day").distinct().withColumn("_covered", F.lit(True))
-    flagged = done.join(windows, ["customer_id", "offer_id", "day"], "left") \
-        .withColumn("valid_completion", F.coalesce(F.col("_covered"), F.lit(False))) \
-        .select(*PROCESSED_COLUMNS)
-    return rows.unionByName(flagged)
+def _processed_query(out_dir: str) -> str:
+    """SQL for the processed events that the three parts in ``out_dir`` stand for."""
+    columns = ", ".join(PROCESSED_COLUMNS[:-1])
+    return f"""
+        SELECT {columns}, valid_completion FROM parquet.`{out_dir}/rows`
+        UNION ALL
+        SELECT {columns}, covered IS NOT NULL FROM parquet.`{out_dir}/completions`
+        LEFT JOIN (SELECT DISTINCT customer_id, offer_id, day, true AS covered FROM parquet.`{out_dir}/windows`)
+        USING (customer_id, offer_id, day)"""
 
 
 # ---------------------------------------------------------------- daily funnel

@@ -11,7 +11,7 @@ from promoscope.operators.demographics import customer_spend
 from promoscope.plans import event_log
 from promoscope.plans import journey_reports as Y
 from promoscope.sources.tables import Tables
-from promoscope.streaming.jobs import start_customer_spend
+from promoscope.streaming.jobs import start_customer_spend, start_process_events
 from promoscope.streaming.merged_table import MergedTable
 from promoscope.streaming.open_offers import start_open_offers
 
@@ -63,3 +63,12 @@ def test_merged_table_against_a_dictionary(spark, tmp_path):
     spark.sql("DROP VIEW test_merged")
     assert table.publish() and {(r.k, r.part): r.v for r in spark.table("test_merged").collect()} == expected  # as a later application would
     assert len(spark.table("test_merged").inputFiles()) <= 2 * 4  # batches 6 and 7 only
+
+
+def test_processed_events_by_name_after_a_restart(spark, data_root, tmp_path):
+    data_dir, landing, out, progress = os.path.join(data_root, "odd"), *(str(tmp_path / n) for n in ("landing", "out", "progress"))
+    t = Tables(spark, data_dir)
+    for parts in ((0, 1, 2), (3, 4)):
+        land(t.events, landing, parts)
+        start_process_events(spark, landing, t.offers, out, progress, name="test_processed", files_per_batch=1).awaitTermination()
+    assert rows(spark.table("test_processed")) == rows(event_log.processed(spark, data_dir))
