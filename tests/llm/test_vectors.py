@@ -1,12 +1,14 @@
 """Operators on embedding vectors against brute force over made-up rows."""
 
+import collections
+import hashlib
 import math
 import random
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from promoscope.llm import hard_negatives, vector_codes
+from promoscope.llm import hard_negatives, queries, vector_codes
 
 ROWS = "vec_id long, embedding array<float>, label int, code string, vector string"
 
@@ -82,3 +84,16 @@ def test_codes_and_codebooks(spark):
     assert [(bytes(r.code), r.error) for r in vector_codes.compress(spark.createDataFrame([(1, [], 1, "", "")], ROWS))[0].collect()] == [(bytes(8), 0)]
     assert vector_codes.compress(spark.createDataFrame([], ROWS))[0].isEmpty()
     assert vector_codes.compress(spark.createDataFrame([(1, None, 1, "", "")], ROWS))[0].isEmpty()
+
+
+def test_compressed_table(spark, data_root):
+    folder = f"{data_root}/odd"
+    rows = [tuple(r) for r in spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding", "label").collect()]
+    expected, books = plain_codes(rows)
+    by_label = collections.Counter()
+    for i, _, label in rows:
+        by_label[label] += expected.get(i, (b"", 0))[1]
+    checksum = hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()
+    got = queries.compressed_vectors(spark, folder).collect()
+    assert {tuple(r) for r in got} == {(i, expected[i][0].hex(), expected[i][1], by_label[label], checksum) for i, _, label in rows if i in expected}
+    assert len(got) == len(expected)
