@@ -10,6 +10,7 @@ so a fold over the edges finds it.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -17,8 +18,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from promoscope.llm.tokens import in_parts
 
@@ -33,8 +36,12 @@ UNITS = (
     (re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+"), re.compile(f"[^{SPACE}]{SPACE}")),
     (re.compile(r"(?s).+"), re.compile(r"(?!)")),
 )
-#: Words in each half of a worker's memory of encoded words, about 200 bytes each.
-WORDS_REMEMBERED = 150_000
+#: Different words that a task holds before it passes them on.
+WORDS_REMEMBERED = 1_000_000
+#: Longer words (runs of letters without a break) are encoded where they stand.
+LATTICE_CHARS = 64
+#: Characters of text that are put together in one group.
+BLOCK_CHARS = 20_000_000
 #: Pairs of neighbouring pieces whose check is remembered.
 PAIRS_REMEMBERED = 300_000
 NEVER = 1 << 60
@@ -74,10 +81,6 @@ class Pieces:
         #: The number of every end of such a piece, or -1 if it is none itself.
         self.tails = {piece[k:]: number.get(piece[k:], -1) for piece in self.parts for k in range(len(piece))}
         self.unit = next(unit for unit, crossing in UNITS if not any(map(crossing.search, self.rank)))
-        #: Words encoded lately. Once full, they take the place of ``older``, from
-        #: which words in use come back, so common words stay and rare ones go.
-        self.words: dict[str, tuple[int, ...]] = {}
-        self.older: dict[str, tuple[int, ...]] = {}
         #: Whether two parts can be neighbours, by both their numbers in one.
         self.boundaries: dict[int, bool] = {}
 
@@ -139,18 +142,9 @@ class Pieces:
                 path.extend(self.byte_ids[b] for b in reversed(word[end].encode()))
         return tuple(reversed(path))
 
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a text; a space is put before it and every space counts."""
-        if not text:
-            return np.zeros(0, np.int32)
-        if len(self.words) > WORDS_REMEMBERED:
-            self.older, self.words = self.words, {}
-        if len(self.boundaries) > PAIRS_REMEMBERED:
-            self.boundaries.clear()
-        units = self.unit.findall((" " + text).replace(" ", SPACE))
-        for unit in set(units).difference(self.words):
-            self.words[unit] = self.older.get(unit) or self.encode_word(unit)
-        return np.fromiter(chain.from_iterable(map(self.words.__getitem__, units)), np.int32)
+    def units(self, text: str) -> list[str]:
+        """The stretches of a text that are encoded alone; a space is put before it and every space counts."""
+        return self.unit.findall((" " + text).replace(" ", SPACE)) if text else []
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids, without the space that encoding put before it."""
@@ -159,10 +153,54 @@ class Pieces:
 
 @lru_cache(maxsize=1)
 def _table_in_use(model: bytes) -> Pieces:
-    """The table of this Python worker, whose next task finds the words of the last one."""
+    """The table of this Python worker."""
     return Pieces(model)
 
 
+def piece_table(spark: SparkSession, pieces: Pieces) -> DataFrame:
+    """(piece, id, rank, lefts, rights) of every piece; the model's size bounds it.
+
+    ``lefts`` and ``rights`` are its ends as merges made them, each as its length
+    times 2**20 plus the rank of the merge that ended it; NULL if no merges make it."""
+    def packed(ends: list[tuple[str, int]]) -> list[int]:
+        return [len(text) << 20 | min(until, (1 << 20) - 1) for text, until in ends]
+
+    rows = [(piece, k, pieces.rank[piece], *([packed(side) for side in pieces.ends[piece]] if piece in pieces.ends else (None, None)))
+            for piece, k in pieces.ids.items()]
+    return spark.createDataFrame(rows, "piece string, id int, rank int, lefts array<int>, rights array<int>")
+
+
+#: Edges in the order of their stop, the longest first: the first that no merge crosses is the last
+#: step of the best path to that place. ``done`` holds one step for each place so far.
+FOLD = """aggregate(edges, cast(array() as array<struct<start:int,stop:int,ids:array<int>,rights:array<int>>>), (done, e) ->
+  if(size(done) = e.stop - 1 and (e.start = e.stop - 1 or e.lefts is not null and (e.start = 0 or not coalesce(
+       exists(done[e.start - 1].rights, a -> exists(e.lefts, b ->
+         ranks[(e.start - shiftright(a, 20)) * 128 + e.start + shiftright(b, 20)] < (a & 1048575)
+         and ranks[(e.start - shiftright(a, 20)) * 128 + e.start + shiftright(b, 20)] <= (b & 1048575))), false))),
+     concat(done, array(struct(e.start, e.stop, e.ids, e.rights))), done))"""
+#: The steps that lead to the word's end, found from behind.
+WAY_BACK = """aggregate(reverse(steps), struct(size(steps) as at, cast(array() as array<int>) as ids), (way, step) ->
+  if(step.stop = way.at, struct(step.start as at, concat(step.ids, way.ids) as ids), way), way -> way.ids)"""
+
+
+def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
+    """(word, ids) of distinct ``words(word)`` of at most LATTICE_CHARS characters.
+
+    All substrings that are pieces become edges of the word's lattice, whose best
+    path a fold finds. Characters without a piece become bytes."""
+    longest = max(map(len, pieces.ids))
+    of_bytes = f"transform(sequence(1, octet_length(piece)), i -> array({','.join(map(str, pieces.byte_ids))})" \
+               "[cast(conv(hex(substring(encode(piece, 'utf-8'), i, 1)), 16, 10) as int)])"
+    parts = words.select("word", F.explode(F.expr("sequence(0, length(word) - 1)")).alias("start")) \
+        .select("word", "start", F.explode(F.expr(f"sequence(1, least({longest}, length(word) - start))")).alias("size")) \
+        .withColumn("piece", F.expr("substring(word, start + 1, size)"))
+    edges = parts.join(F.broadcast(piece_table(words.sparkSession, pieces)), "piece", "left").where("id is not null or size = 1") \
+        .select("word", F.expr(f"struct(start + size as stop, start, if(id is null, {of_bytes}, array(id)) as ids, rank, lefts, rights)").alias("edge"))
+    ranks = "map_from_entries(transform(filter(edges, e -> e.rank is not null), e -> struct(e.start * 128 + e.stop, e.rank)))"
+    return edges.groupBy("word").agg(F.array_sort(F.collect_list("edge")).alias("edges")).withColumn("ranks", F.expr(ranks)) \
+        .select("word", F.expr(FOLD).alias("steps")).select("word", F.expr(WAY_BACK).alias("ids"))
+
+
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
     """(doc_id, piece_ids, n_pieces, exact) of every row of ``docs(doc_id, text)``.
 
@@ -171,23 +209,52 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     them gives back the text; it does unless the text holds the character U+2581,
     which stands for a space. NULL and empty texts have no ids and are exact;
     repeated rows come back as often as they went in; other columns are ignored.
+
+    Texts are dealt to blocks of about BLOCK_CHARS characters. Each different word
+    of all blocks is encoded once and goes back to the blocks that hold it.
     """
     model = Path(model_file).read_bytes()
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    blocks = (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
+    placed = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block")).repartition("block")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces, seen = _table_in_use(model), defaultdict(set)
+        for batch in chain(batches, [None]):
+            if batch:
+                for text, block in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                    seen[block].update(word for word in pieces.units(text or "") if len(word) <= LATTICE_CHARS)
+            if not batch or sum(map(len, seen.values())) > WORDS_REMEMBERED:
+                for block, found in seen.items():
+                    yield pa.RecordBatch.from_arrays([pa.array([block] * len(found), pa.int64()), pa.array(list(found), pa.string())],
+                                                     ["block", "word"])
+                seen.clear()
+
+    def put_together(texts: pa.Table, known: pa.Table) -> pa.Table:
         pieces = _table_in_use(model)
-        for batch in in_parts(batches):
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            ids = [pieces.encode(t) for t in texts]
-            sizes = np.fromiter(map(len, ids), np.int32, len(ids))
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)),
-                                             pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))
-            exact = [pieces.decode(i) == t for i, t in zip(ids, texts)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists, pa.array(sizes), pa.array(exact, pa.bool_())],
-                                             ["doc_id", "piece_ids", "n_pieces", "exact"])
+        place = {word: k for k, word in enumerate(known.column("word").to_pylist())}
+        sizes = np.array(pc.list_value_length(known.column("ids")), np.int64)
+        starts, values = np.cumsum(sizes) - sizes, np.array(pc.list_flatten(known.column("ids")), np.int32)
+        out = []
+        for text in texts.column("text").to_pylist():
+            units = pieces.units(text or "")
+            if any(len(word) > LATTICE_CHARS for word in units):
+                out.append(np.fromiter(chain.from_iterable(map(pieces.encode_word, units)), np.int32))
+                continue
+            at = np.fromiter(map(place.__getitem__, units), np.int64, len(units))
+            ends = np.cumsum(sizes[at])
+            out.append(values[np.arange(sizes[at].sum()) + np.repeat(starts[at] - ends + sizes[at], sizes[at])])
+        exact = [pieces.decode(ids) == (text or "") for ids, text in zip(out, texts.column("text").to_pylist())]
+        lengths = np.fromiter(map(len, out), np.int32, len(out))
+        ids = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)),
+                                       pa.array(np.concatenate([*out, np.zeros(0, np.int32)])))
+        return pa.table([texts.column("doc_id"), ids, pa.array(lengths), pa.array(exact, pa.bool_())],
+                        names=["doc_id", "piece_ids", "n_pieces", "exact"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, piece_ids array<int>, n_pieces int, exact boolean")
+    held = placed.mapInArrow(words, "block long, word string").repartition("word")
+    known = held.join(encode_words(held.select("word").distinct(), _table_in_use(model)), "word")
+    return placed.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
+        put_together, f"doc_id {kind}, piece_ids array<int>, n_pieces int, exact boolean")
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
