@@ -10,7 +10,7 @@ so a fold over the edges finds it.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -18,11 +18,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promoscope.llm.storage import stored
 from promoscope.llm.tokens import in_parts
 
 #: Stands for a space inside pieces.
@@ -36,12 +36,16 @@ UNITS = (
     (re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+"), re.compile(f"[^{SPACE}]{SPACE}")),
     (re.compile(r"(?s).+"), re.compile(r"(?!)")),
 )
-#: Different words that a task holds before it passes them on.
-WORDS_REMEMBERED = 1_000_000
-#: Longer words (runs of letters without a break) are encoded where they stand.
+#: Words that are encoded once for all texts and sent to every worker, about 200 bytes each there.
+COMMON_WORDS = 200_000
+#: Longer words (runs of letters without a break) are always encoded where they stand.
 LATTICE_CHARS = 64
-#: Characters of text that are put together in one group.
-BLOCK_CHARS = 20_000_000
+#: Tasks that encode the common words; each makes up to 100 substrings a word.
+WORD_PARTS = 24
+#: Different words that a task counts before it passes them on.
+WORDS_COUNTED = 500_000
+#: Encoded words that a worker remembers.
+WORDS_REMEMBERED = 300_000
 #: Pairs of neighbouring pieces whose check is remembered.
 PAIRS_REMEMBERED = 300_000
 NEVER = 1 << 60
@@ -81,6 +85,8 @@ class Pieces:
         #: The number of every end of such a piece, or -1 if it is none itself.
         self.tails = {piece[k:]: number.get(piece[k:], -1) for piece in self.parts for k in range(len(piece))}
         self.unit = next(unit for unit, crossing in UNITS if not any(map(crossing.search, self.rank)))
+        #: Words met lately.
+        self.words: dict[str, tuple[int, ...]] = {}
         #: Whether two parts can be neighbours, by both their numbers in one.
         self.boundaries: dict[int, bool] = {}
 
@@ -146,6 +152,17 @@ class Pieces:
         """The stretches of a text that are encoded alone; a space is put before it and every space counts."""
         return self.unit.findall((" " + text).replace(" ", SPACE)) if text else []
 
+    def encode(self, text: str, common: dict[str, tuple[int, ...]]) -> np.ndarray:
+        """Ids of a text; those of ``common`` words are known."""
+        if len(self.words) > WORDS_REMEMBERED:
+            self.words.clear()
+        if len(self.boundaries) > PAIRS_REMEMBERED:
+            self.boundaries.clear()
+        units = self.units(text)
+        for unit in set(units).difference(self.words):
+            self.words[unit] = common.get(unit) or self.encode_word(unit)
+        return np.fromiter(chain.from_iterable(map(self.words.__getitem__, units)), np.int32)
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids, without the space that encoding put before it."""
         return b"".join(map(self.data.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
@@ -153,7 +170,7 @@ class Pieces:
 
 @lru_cache(maxsize=1)
 def _table_in_use(model: bytes) -> Pieces:
-    """The table of this Python worker."""
+    """The table of this Python worker, whose next task finds the words of the last one."""
     return Pieces(model)
 
 
@@ -186,8 +203,9 @@ WAY_BACK = """aggregate(reverse(steps), struct(size(steps) as at, cast(array() a
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     """(word, ids) of distinct ``words(word)`` of at most LATTICE_CHARS characters.
 
-    All substrings that are pieces become edges of the word's lattice, whose best
-    path a fold finds. Characters without a piece become bytes."""
+    All substrings that are pieces become edges of the word's lattice, in which a
+    fold finds the path that ``Pieces.encode_word`` finds too. Characters without a
+    piece become bytes."""
     longest = max(map(len, pieces.ids))
     of_bytes = f"transform(sequence(1, octet_length(piece)), i -> array({','.join(map(str, pieces.byte_ids))})" \
                "[cast(conv(hex(substring(encode(piece, 'utf-8'), i, 1)), 16, 10) as int)])"
@@ -201,6 +219,35 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
         .select("word", F.expr(FOLD).alias("steps")).select("word", F.expr(WAY_BACK).alias("ids"))
 
 
+def common_words(docs: DataFrame, model: bytes) -> dict[str, tuple[int, ...]]:
+    """The ids of the words that ``docs(doc_id, text)`` hold most often, COMMON_WORDS at most.
+
+    All words are counted. Words that occur about equally often are taken together or not at all."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces, found = _table_in_use(model), Counter()
+        for batch in chain(in_parts(batches), [None]):
+            if batch:
+                for text in batch.column(1).to_pylist():
+                    found.update(pieces.units(text or ""))
+            if not batch or len(found) > WORDS_COUNTED:
+                yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
+                found.clear()
+
+    counts = docs.select("doc_id", "text").mapInArrow(count, "word string, n long").where(F.length("word") <= LATTICE_CHARS) \
+        .groupBy("word").agg(F.sum("n").alias("n")).where("n > 1").withColumn("often", F.floor(8 * F.log2("n")))
+    counts = stored(counts, "word-counts")
+    least, total = None, 0
+    for often, n in sorted(counts.groupBy("often").count().collect(), reverse=True):  # 500 rows at most
+        total += n
+        if total > COMMON_WORDS:
+            break
+        least = often
+    if least is None:
+        return {}
+    words = counts.where(F.col("often") >= least).select("word").repartition(WORD_PARTS, "word")
+    return {word: tuple(ids) for word, ids in encode_words(words, _table_in_use(model)).collect()}
+
+
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
     """(doc_id, piece_ids, n_pieces, exact) of every row of ``docs(doc_id, text)``.
 
@@ -210,51 +257,25 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     which stands for a space. NULL and empty texts have no ids and are exact;
     repeated rows come back as often as they went in; other columns are ignored.
 
-    Texts are dealt to blocks of about BLOCK_CHARS characters. Each different word
-    of all blocks is encoded once and goes back to the blocks that hold it.
+    Common words are encoded once for all texts, rare ones where they stand.
     """
     model = Path(model_file).read_bytes()
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    blocks = (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
-    placed = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block")).repartition("block")
+    common = docs.sparkSession.sparkContext.broadcast(common_words(docs, model))
 
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, seen = _table_in_use(model), defaultdict(set)
-        for batch in chain(batches, [None]):
-            if batch:
-                for text, block in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                    seen[block].update(word for word in pieces.units(text or "") if len(word) <= LATTICE_CHARS)
-            if not batch or sum(map(len, seen.values())) > WORDS_REMEMBERED:
-                for block, found in seen.items():
-                    yield pa.RecordBatch.from_arrays([pa.array([block] * len(found), pa.int64()), pa.array(list(found), pa.string())],
-                                                     ["block", "word"])
-                seen.clear()
-
-    def put_together(texts: pa.Table, known: pa.Table) -> pa.Table:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _table_in_use(model)
-        place = {word: k for k, word in enumerate(known.column("word").to_pylist())}
-        sizes = np.array(pc.list_value_length(known.column("ids")), np.int64)
-        starts, values = np.cumsum(sizes) - sizes, np.array(pc.list_flatten(known.column("ids")), np.int32)
-        out = []
-        for text in texts.column("text").to_pylist():
-            units = pieces.units(text or "")
-            if any(len(word) > LATTICE_CHARS for word in units):
-                out.append(np.fromiter(chain.from_iterable(map(pieces.encode_word, units)), np.int32))
-                continue
-            at = np.fromiter(map(place.__getitem__, units), np.int64, len(units))
-            ends = np.cumsum(sizes[at])
-            out.append(values[np.arange(sizes[at].sum()) + np.repeat(starts[at] - ends + sizes[at], sizes[at])])
-        exact = [pieces.decode(ids) == (text or "") for ids, text in zip(out, texts.column("text").to_pylist())]
-        lengths = np.fromiter(map(len, out), np.int32, len(out))
-        ids = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)),
-                                       pa.array(np.concatenate([*out, np.zeros(0, np.int32)])))
-        return pa.table([texts.column("doc_id"), ids, pa.array(lengths), pa.array(exact, pa.bool_())],
-                        names=["doc_id", "piece_ids", "n_pieces", "exact"])
-
-    held = placed.mapInArrow(words, "block long, word string").repartition("word")
-    known = held.join(encode_words(held.select("word").distinct(), _table_in_use(model)), "word")
-    return placed.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
-        put_together, f"doc_id {kind}, piece_ids array<int>, n_pieces int, exact boolean")
+        for batch in in_parts(batches):
+            texts = [t or "" for t in batch.column(1).to_pylist()]
+            ids = [pieces.encode(t, common.value) for t in texts]
+            sizes = np.fromiter(map(len, ids), np.int32, len(ids))
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)),
+                                             pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))
+            exact = [pieces.decode(i) == t for i, t in zip(ids, texts)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists, pa.array(sizes), pa.array(exact, pa.bool_())],
+                                             ["doc_id", "piece_ids", "n_pieces", "exact"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, piece_ids array<int>, n_pieces int, exact boolean")
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
