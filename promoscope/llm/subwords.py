@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -152,6 +152,23 @@ class Pieces:
         """The stretches of a text that are encoded alone; a space is put before it and every space counts."""
         return self.unit.findall((" " + text).replace(" ", SPACE)) if text else []
 
+    def count_units(self, texts: Iterable[str], most: int) -> Iterator[Counter[str]]:
+        """How often each unit occurs in ``texts``, passed on after about ``most`` different words.
+
+        Words up to the next space are counted first, so that only different ones are cut into units."""
+        word = max(self.unit, UNITS[1][0], key=[unit for unit, _ in UNITS].index)
+        words: Counter[str] = Counter()
+        for text in chain(texts, [None]):
+            if text:
+                words.update(word.findall((" " + text).replace(" ", SPACE)))
+            if text is None or len(words) > most:
+                units: Counter[str] = Counter()
+                for found, n in words.items():
+                    for unit in self.unit.findall(found):
+                        units[unit] += n
+                yield units
+                words.clear()
+
     def encode(self, text: str, common: dict[str, tuple[int, ...]]) -> np.ndarray:
         """Ids of a text; those of ``common`` words are known."""
         if len(self.words) > WORDS_REMEMBERED:
@@ -224,14 +241,9 @@ def common_words(docs: DataFrame, model: bytes) -> dict[str, tuple[int, ...]]:
 
     All words are counted. Words that occur about equally often are taken together or not at all."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, found = _table_in_use(model), Counter()
-        for batch in chain(in_parts(batches), [None]):
-            if batch:
-                for text in batch.column(1).to_pylist():
-                    found.update(pieces.units(text or ""))
-            if not batch or len(found) > WORDS_COUNTED:
-                yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
-                found.clear()
+        texts = (text or "" for batch in in_parts(batches) for text in batch.column(1).to_pylist())
+        for found in _table_in_use(model).count_units(texts, WORDS_COUNTED):
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
 
     counts = docs.select("doc_id", "text").mapInArrow(count, "word string, n long").where(F.length("word") <= LATTICE_CHARS) \
         .groupBy("word").agg(F.sum("n").alias("n")).where("n > 1").withColumn("often", F.floor(8 * F.log2("n")))
