@@ -51,6 +51,15 @@ def test_silhouette_matches_brute_force(spark, block_rows):
     assert sorted(got) == ks
 
 
+def test_silhouette_copies_no_member_to_every_block(spark, capsys):
+    z = _z_frame(spark, [(f"m{i}", float(i), 0.0, 0.0, 0.0) for i in range(12)])
+    labels = z.selectExpr("*", "int(age_z) % 2 AS label_2")
+    M.silhouette_sweep(labels, ks=[2], block_rows=3).explain()
+    plan = capsys.readouterr().out
+    above_pairs = plan[:plan.index("CartesianProduct")]
+    assert "MapInArrow" in above_pairs and "hashpartitioning" not in above_pairs
+
+
 def test_silhouette_sweep_on_members(spark, data_root):
     from promoscope.plans import data_jobs as J
     df = J.silhouette_sweep(spark, os.path.join(data_root, "sf0.001"))
