@@ -15,8 +15,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links are re-hung on ever smaller neighbours until nothing moves, which
     takes a number of passes that grows with the logarithm of a component's
     length. A pass is two joins on the node, so a node with very many links is
-    a skewed join key that Spark splits, never a group held by one task. No
-    links, or NULL ends: an empty result.
+    a skewed join key that Spark splits, never a group held by one task. The
+    joins are merge joins, so that no part of the graph is gathered in the driver
+    to be broadcast. No links, or NULL ends: an empty result.
     """
     hung = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                   .distinct(), "component-links")
@@ -33,13 +34,13 @@ def _to_smallest_around(hung: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to the smallest of its neighbours and itself."""
     both = hung.union(hung.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    return both.where("b > a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
 
 
 def _to_smallest_below(hung: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     least = hung.groupBy("a").agg(F.min("b").alias("least"))
-    below = hung.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b")
+    below = hung.join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b")
     return below.union(least.select("a", F.col("least").alias("b"))).distinct()
 
 

@@ -83,7 +83,7 @@ def close_pairs(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     for e in earlier:
         first = first & ~e
     here = F.bit_count(F.array(*[_block(differ, k * width, checks) for k in range(blocks)])[F.col("block")]) <= 1
-    return (homes.join(reached, ["block", "anchor"])
+    return (homes.join(reached.hint("merge"), ["block", "anchor"])
             .where((F.col("a") < F.col("b")) & (F.bit_count(differ) <= max_bits) & here & first)
             .select("a", "b"))
 
@@ -99,16 +99,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     unless all its documents lack one. Other columns of ``docs`` are ignored.
 
     Only distinct fingerprints are compared, so a large group of exact copies
-    counts as one value.
+    counts as one value. Fingerprints meet in merge joins: none of these tables
+    is gathered in the driver to be broadcast.
     """
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
     values = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "fingerprint-values")
     roots = connected_components(close_pairs(values, max_bits))
-    rooted = values.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+    rooted = values.join(roots.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
     groups = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = rooted.join(groups, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(
+    named = rooted.join(groups.hint("merge"), "root").select("fingerprint", "component_id")
+    return prints.join(named.hint("merge"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -117,7 +118,7 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     columns are kept. Rows without a doc_id go, as nothing can name them."""
     kept = (near_duplicates(docs, shingle_words, max_bits).where("doc_id = component_id")
             .select(F.col("doc_id").alias("__kept")).distinct())
-    return docs.join(kept, F.col("doc_id") == F.col("__kept"), "left_semi")
+    return docs.join(kept.hint("merge"), F.col("doc_id") == F.col("__kept"), "left_semi")
 
 
 def _block(value: str | Column, start: int, checks: int) -> Column:

@@ -77,6 +77,13 @@ def test_empty_table_and_one_of_each(spark):
     assert sorted(map(tuple, kept.collect())) == [rows[1], rows[2]]
 
 
+def test_no_table_of_fingerprints_is_broadcast(spark, capsys):
+    rows = [(1, "one text", ""), (2, "One text", ""), (3, "something else entirely", "")]
+    simhash.near_duplicates(spark.createDataFrame(rows, SCHEMA)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(7, i) for i in range(1000, 1200)]
