@@ -129,9 +129,10 @@ def learn(labelled: DataFrame, docs_per_language: int = 2000, slots: int = 1 <<
                                for i in range(PROBES)]))
     filled = (contained.select(slot.alias("slot"), (F.col("k") / 64).cast("int").alias("word"),
                                F.expr("shiftleft(1L, k % 64)").alias("bit"))
-              .groupBy("slot", "word").agg(F.bit_or("bit").alias("bits")).toPandas())
+              .groupBy("slot", "word").agg(F.bit_or("bit").alias("bits")).toArrow())
     table = np.zeros((slots, (len(languages) + 63) // 64), np.uint64)
-    table[filled["slot"], filled["word"]] = filled["bits"].to_numpy(np.int64).view(np.uint64)
+    slot, word, bits = (column.to_numpy() for column in filled.columns)
+    table[slot, word] = bits.view(np.uint64)
     return LanguageFilters(languages, table)
 
 

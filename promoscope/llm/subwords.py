@@ -10,6 +10,7 @@ so a fold over the edges finds it.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -85,8 +86,8 @@ class Pieces:
         #: The number of every end of such a piece, or -1 if it is none itself.
         self.tails = {piece[k:]: number.get(piece[k:], -1) for piece in self.parts for k in range(len(piece))}
         self.unit = next(unit for unit, crossing in UNITS if not any(map(crossing.search, self.rank)))
-        #: Words met lately.
-        self.words: dict[str, tuple[int, ...]] = {}
+        #: The ids of words met lately, four bytes each.
+        self.words: dict[str, bytes] = {}
         #: Whether two parts can be neighbours, by both their numbers in one.
         self.boundaries: dict[int, bool] = {}
 
@@ -169,7 +170,7 @@ class Pieces:
                 yield units
                 words.clear()
 
-    def encode(self, text: str, common: dict[str, tuple[int, ...]]) -> np.ndarray:
+    def encode(self, text: str, common: dict[str, bytes]) -> np.ndarray:
         """Ids of a text; those of ``common`` words are known."""
         if len(self.words) > WORDS_REMEMBERED:
             self.words.clear()
@@ -177,8 +178,8 @@ class Pieces:
             self.boundaries.clear()
         units = self.units(text)
         for unit in set(units).difference(self.words):
-            self.words[unit] = common.get(unit) or self.encode_word(unit)
-        return np.fromiter(chain.from_iterable(map(self.words.__getitem__, units)), np.int32)
+            self.words[unit] = common.get(unit) or array("i", self.encode_word(unit)).tobytes()
+        return np.frombuffer(b"".join(map(self.words.__getitem__, units)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids, without the space that encoding put before it."""
@@ -236,10 +237,11 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
         .select("word", F.expr(FOLD).alias("steps")).select("word", F.expr(WAY_BACK).alias("ids"))
 
 
-def common_words(docs: DataFrame, model: bytes) -> dict[str, tuple[int, ...]]:
-    """The ids of the words that ``docs(doc_id, text)`` hold most often, COMMON_WORDS at most.
+def common_words(docs: DataFrame, model: bytes) -> pa.Table:
+    """(word, ids) of the words that ``docs(doc_id, text)`` hold most often, COMMON_WORDS at most.
 
-    All words are counted. Words that occur about equally often are taken together or not at all."""
+    All words are counted. Words that occur about equally often are taken together or not at all.
+    The driver gathers them as Arrow columns, a few bytes a word."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = (text or "" for batch in in_parts(batches) for text in batch.column(1).to_pylist())
         for found in _table_in_use(model).count_units(texts, WORDS_COUNTED):
@@ -255,9 +257,20 @@ def common_words(docs: DataFrame, model: bytes) -> dict[str, tuple[int, ...]]:
             break
         least = often
     if least is None:
-        return {}
+        return pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.int32()))})
     words = counts.where(F.col("often") >= least).select("word").repartition(WORD_PARTS, "word")
-    return {word: tuple(ids) for word, ids in encode_words(words, _table_in_use(model)).collect()}
+    return encode_words(words, Pieces(model)).toArrow()  # the driver keeps no table
+
+
+def _by_word(table: pa.Table) -> dict[str, bytes]:
+    """The words of ``common_words`` with their ids, each id as four bytes."""
+    found: dict[str, bytes] = {}
+    for batch in table.to_batches():
+        ids = batch.column(1)
+        ends = (4 * np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))).tolist()
+        data = ids.flatten().to_numpy(zero_copy_only=False).astype(np.int32).tobytes()
+        found.update(zip(batch.column(0).to_pylist(), map(data.__getitem__, map(slice, [0, *ends[:-1]], ends))))
+    return found
 
 
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
@@ -275,10 +288,10 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     common = docs.sparkSession.sparkContext.broadcast(common_words(docs, model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _table_in_use(model)
+        pieces, known = _table_in_use(model), _by_word(common.value)
         for batch in in_parts(batches):
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            ids = [pieces.encode(t, common.value) for t in texts]
+            ids = [pieces.encode(t, known) for t in texts]
             sizes = np.fromiter(map(len, ids), np.int32, len(ids))
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)),
                                              pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))

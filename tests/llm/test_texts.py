@@ -4,6 +4,7 @@ import collections
 import os
 import re
 import time
+from pathlib import Path
 
 import sentencepiece
 
@@ -58,6 +59,16 @@ def test_subwords_match_the_tokenizer_library(spark):
         assert got[i].piece_ids == library.encode(text or "") and got[i].exact and got[i].n_pieces == len(got[i].piece_ids)
 
 
+def test_common_words_are_gathered_in_few_bytes(spark):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    words = [f"word{k}" for k in range(300)]
+    found = subwords.common_words(rows(spark, [" ".join(words)] * 3), Path(model).read_bytes())
+    assert 300 <= len(found) and found.nbytes < 60 * len(found)
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    ids = dict(zip(*(c.to_pylist() for c in found.columns)))
+    assert all(ids[f"\u2581{word}"] == library.encode(word) for word in words[1:])
+
+
 def test_long_pages_take_time_in_proportion():
     for page in ("<a " * 200_000, "<! " * 200_000, '<p class="' * 200_000, "<div>" * 50_000 + "</p>" * 50_000, "<div>" * 50_000 + "</div>" * 50_000):
         began = time.process_time()
