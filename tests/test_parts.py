@@ -30,3 +30,11 @@ def test_a_busy_day_is_stored_in_several_parts(spark, short_parts):
     stored = event_log.read_days(spark, location)
     assert stored.count() == 2_000
     assert stored.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 1_000
+
+
+def test_completions_are_checked_in_parts(spark, short_parts):
+    log = spark.createDataFrame([(f"m{i % 500}", kind, i, "x", None, None, 0) for i in range(1_000)
+                                 for kind in ("offer received", "offer completed")], PARSED)
+    valid = E.valid_completions(log, spark.createDataFrame([("x", 3)], "offer_id string, duration int"))
+    assert valid.count() == 1_000
+    assert valid.rdd.getNumPartitions() == 20
