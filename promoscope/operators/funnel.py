@@ -5,9 +5,8 @@ Two counting rules exist and both are needed:
 * ``funnel`` counts **event rows** per stage (repeated rows count each time);
 * ``reach`` counts **distinct members** with a row of each stage.
 
-``reach`` first reduces to one row of stage flags per (group, member) --
-a partial aggregate on the map side, so a member with millions of rows costs
-one row per task -- and then sums the flags. Three ``count(DISTINCT ...)``
+``reach`` first reduces to one row of stage flags per (group, member) and then
+sums the flags. Three ``count(DISTINCT ...)``
 aggregates would instead plan an ``Expand`` that copies every row per stage.
 """
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promoscope.operators import dashboard
 from promoscope.operators import demographics as D
-from promoscope.plans.event_log import processed
+from promoscope.plans.event_log import processed, processed_by_member
 from promoscope.plans.sinks import publish_table, stored_once
 from promoscope.sources.tables import Tables, table_file
 
@@ -16,7 +16,7 @@ MEMBER_HISTORY_TABLE = "member_history_weights"
 def _member_report(fn):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         t = Tables(spark, data_dir)
-        return fn(processed(spark, data_dir), t.customers, t.offers)
+        return fn(processed_by_member(spark, data_dir), t.customers, t.offers)
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
@@ -36,7 +36,7 @@ def _history(spark: SparkSession, data_dir: str) -> str:
     t = Tables(spark, data_dir)
     inputs = [table_file(data_dir, name) for name in ("reward_events", "reward_offers", "reward_customers")]
     return stored_once(spark, MEMBER_HISTORY_TABLE, inputs,
-                       lambda path: D.member_history(processed(spark, data_dir), t.customers, t.offers).write.parquet(path))
+                       lambda path: D.member_history(processed_by_member(spark, data_dir), t.customers, t.offers).write.parquet(path))
 
 
 def member_history_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,4 +77,4 @@ def channel_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's transaction total and count."""
-    return D.customer_spend(processed(spark, data_dir))
+    return D.customer_spend(processed_by_member(spark, data_dir))

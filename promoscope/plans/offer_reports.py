@@ -13,7 +13,7 @@ from promoscope.config import ensure_checkpoint_dir
 from promoscope.operators import events as E
 from promoscope.operators import offers as O
 from promoscope.operators.shifts import level_shifts
-from promoscope.plans.event_log import processed
+from promoscope.plans.event_log import processed, processed_by_member
 from promoscope.sources.tables import Tables
 
 
@@ -43,23 +43,23 @@ def all_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.all_channels(Tables(spark, data_dir).offers)
 
 
-def _report(fn):
+def _report(fn, log=processed):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(processed(spark, data_dir), Tables(spark, data_dir).offers)
+        return fn(log(spark, data_dir), Tables(spark, data_dir).offers)
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
 
 
 funnel_by_type = _report(O.funnel_by_type)
-reach_by_type = _report(O.reach_by_type)
+reach_by_type = _report(O.reach_by_type, processed_by_member)
 funnel_by_difficulty = _report(O.funnel_by_difficulty)
-reach_by_difficulty = _report(O.reach_by_difficulty)
+reach_by_difficulty = _report(O.reach_by_difficulty, processed_by_member)
 funnel_by_reward = _report(O.funnel_by_reward)
-reach_by_reward = _report(O.reach_by_reward)
+reach_by_reward = _report(O.reach_by_reward, processed_by_member)
 funnel_by_duration = _report(O.funnel_by_duration)
 funnel_by_channel = _report(O.funnel_by_channel)
-reach_by_channel = _report(O.reach_by_channel)
+reach_by_channel = _report(O.reach_by_channel, processed_by_member)
 roi_by_difficulty = _report(O.roi_by_difficulty)
 roi_detail = _report(O.roi_detail)
 roi_by_reward = _report(O.roi_by_reward)

@@ -38,3 +38,19 @@ def test_completions_are_checked_in_parts(spark, short_parts):
     valid = E.valid_completions(log, spark.createDataFrame([("x", 3)], "offer_id string, duration int"))
     assert valid.count() == 1_000
     assert valid.rdd.getNumPartitions() == 20
+
+
+def test_a_members_rows_stay_together(spark, short_parts):
+    log = parts.by_member(spark.range(3_000).select((F.col("id") % 300).cast("string").alias("customer_id")))
+    assert log.rdd.getNumPartitions() == 30
+    places = log.withColumn("part", F.spark_partition_id()).distinct()
+    assert places.count() == 300
+
+
+@pytest.mark.parametrize("job", [M.member_history_weights])
+def test_member_reports_group_the_log_in_parts(spark, data_root, monkeypatch, job):
+    dealt = []
+    monkeypatch.setattr(event_log, "by_member", lambda log: dealt.append(log) or parts.by_member(log))
+    monkeypatch.setattr(M, "stored_once", lambda spark, name, inputs, write: write(p := table_location(spark, name)) or p)
+    job(spark, os.path.join(data_root, "sf0.001")).count()
+    assert dealt
