@@ -47,7 +47,7 @@ def test_a_members_rows_stay_together(spark, short_parts):
     assert places.count() == 300
 
 
-@pytest.mark.parametrize("job", [M.member_history_weights, J.response_by_cluster, J.segment_offer_rates])
+@pytest.mark.parametrize("job", [M.member_history_weights, J.customer_features, J.response_by_cluster, J.segment_offer_rates])
 def test_member_reports_group_the_log_in_parts(spark, data_root, monkeypatch, job):
     dealt = []
     monkeypatch.setattr(event_log, "by_member", lambda log: dealt.append(log) or parts.by_member(log))
