@@ -54,3 +54,10 @@ def test_member_reports_group_the_log_in_parts(spark, data_root, monkeypatch, jo
     monkeypatch.setattr(M, "stored_once", lambda spark, name, inputs, write: write(p := table_location(spark, name)) or p)
     job(spark, os.path.join(data_root, "sf0.001")).count()
     assert dealt
+
+
+def test_tagging_does_not_sort_the_log(spark, data_root, capsys):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    log = E.processed_events(t.events, t.offers)
+    tag_segments(log, t.customers.select("customer_id", F.lit(1).alias("cluster")), t.customers).explain()
+    assert "ShuffledHashJoin [customer_id" in capsys.readouterr().out
