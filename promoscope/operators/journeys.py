@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promoscope.functions.metrics import COMPLETED, OFFER_EVENTS, RECEIVED, TRANSACTION, VIEWED, ratio_pct
-from promoscope.operators.events import covered_days
+from promoscope.operators.events import covered_spans
 from promoscope.operators.offers import offer_channels
 from promoscope.operators.response import KEYS, latest_receipt_response
 
@@ -67,19 +67,23 @@ def response_by_attribute(processed: DataFrame, offers: DataFrame) -> DataFrame:
 def spend_while_open(processed: DataFrame, offers: DataFrame) -> DataFrame:
     """Per offer, its members' spend on days on which it was open to them and on their other days.
 
-    ``n_higher`` counts the members who spent more a day while it was open."""
+    ``n_higher`` counts the members who spent more a day while it was open. A member's
+    spend is one array with an entry for each day, which all spans of open days look up."""
     days = processed.agg((F.max("day") - F.min("day") + 1)).scalar()
     last_day = processed.agg(F.max("day")).scalar()
     members = processed.filter((F.col("event") == RECEIVED) & F.col("customer_id").isNotNull()) \
         .join(offers.select("offer_id"), "offer_id").select(*KEYS).distinct()
     daily = processed.filter((F.col("event") == TRANSACTION) & F.col("customer_id").isNotNull()) \
         .groupBy("customer_id", "day").agg(F.sum(F.col("amount").cast("decimal(30,8)")).alias("spent"))
-    nothing = F.lit(0).cast("decimal(30,8)")
-    while_open = covered_days(processed, offers).filter(F.col("day") <= last_day) \
-        .join(daily, ["customer_id", "day"], "left").groupBy(*KEYS) \
-        .agg(F.count(F.lit(1)).alias("open_days"), F.sum("spent").alias("open_spend"))
-    in_all = daily.groupBy("customer_id").agg(F.sum("spent").alias("all_spend"))
-    rows = members.join(while_open, KEYS, "left").join(in_all, "customer_id", "left").select(
+    nothing, money = F.lit(0).cast("decimal(30,8)"), "decimal(37,8)"
+    in_all = daily.groupBy("customer_id").agg(
+        F.sum("spent").alias("all_spend"), F.collect_list(F.struct("day", F.coalesce("spent", nothing).cast(money).alias("spent"))).alias("by_day"))
+    inside = F.filter("by_day", lambda d: d["day"].between(F.col("start"), F.col("end_day")))
+    while_open = covered_spans(processed, offers).filter(F.col("start") <= last_day).withColumn("end_day", F.least("end_day", last_day)) \
+        .join(in_all, "customer_id", "left").groupBy(*KEYS).agg(
+            F.sum(F.col("end_day") - F.col("start") + 1).alias("open_days"),
+            F.sum(F.aggregate(inside, F.lit(0).cast(money), lambda total, d: (total + d["spent"]).cast(money))).alias("open_spend"))
+    rows = members.join(while_open, KEYS, "left").join(in_all.drop("by_day"), "customer_id", "left").select(
         "offer_id", F.coalesce("open_days", F.lit(0)).alias("open_days"), F.coalesce("open_spend", nothing).alias("open_spend"),
         F.coalesce("all_spend", nothing).alias("all_spend")) \
         .withColumn("other_days", days - F.col("open_days")).withColumn("other_spend", F.col("all_spend") - F.col("open_spend"))

@@ -11,14 +11,14 @@ from promoscope.operators import journeys as Y
 from promoscope.operators import ranking as K
 from promoscope.operators.matching import matched_effect
 from promoscope.plans.data_jobs import clean_customers
-from promoscope.plans.event_log import processed
+from promoscope.plans.event_log import processed, processed_by_member
 from promoscope.plans.sinks import stored_once
 from promoscope.sources.tables import Tables, table_file
 
 
 def offer_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sent offer followed to its end."""
-    return Y.offer_journeys(processed(spark, data_dir), Tables(spark, data_dir).offers)
+    return Y.offer_journeys(processed_by_member(spark, data_dir), Tables(spark, data_dir).offers)
 
 
 def unseen_reward_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def response_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_while_open(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members' spend while each offer was open to them and on other days."""
-    return Y.spend_while_open(processed(spark, data_dir), Tables(spark, data_dir).offers)
+    return Y.spend_while_open(processed_by_member(spark, data_dir), Tables(spark, data_dir).offers)
 
 
 def rank_offers_for_members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
+from promoscope.operators.journeys import spend_while_open
 from promoscope.plans import event_log
 from promoscope.plans import journey_reports as Y
 from promoscope.plans import member_reports as M
@@ -113,3 +114,13 @@ def test_member_history(spark, case):
     assert set(got) == set(expected)
     for member, values in got.items():
         assert values == pytest.approx(expected[member], abs=1e-6)
+
+
+def test_open_days_are_not_rows_of_their_own(spark, capsys):
+    log = spark.createDataFrame([("a", "offer received", 0, "x", None, None, True, 0), ("a", "transaction", 30, None, 2.5, None, True, 1),
+                                 ("a", "transaction", 99_999, None, 1.0, None, True, 4_166)],
+                                "customer_id string, event string, time long, offer_id string, amount double, reward double, valid_completion boolean, day long")
+    report = spend_while_open(log, spark.createDataFrame([("x", 4_000)], "offer_id string, duration int"))
+    assert [tuple(r) for r in report.collect()] == [("x", 1, 4_001, 166, 2.5, 1.0, 0)]
+    report.explain()
+    assert "explode" not in capsys.readouterr().out
