@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from promoscope.functions.metrics import COMPLETED, RECEIVED, VIEWED
 from promoscope.operators.events import PROCESSED_COLUMNS, covered_days, parse_event_payloads
+from promoscope.operators.parts import n_parts
 from promoscope.sources.tables import RAW_EVENTS_SCHEMA
 from promoscope.streaming.merged_table import MergedTable
 
@@ -62,21 +63,25 @@ def start_process_events(spark: SparkSession, landing_dir: str, offers: DataFram
             .parquet(os.path.join(out_dir, "completions", part))
         covered_days(parsed, offers).write.mode("overwrite").parquet(os.path.join(out_dir, "windows", part))
         parsed.unpersist()
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_processed_query(out_dir)}")
+        parts = n_parts(spark.read.parquet(os.path.join(out_dir, "windows")))
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_processed_query(out_dir, parts)}")
 
     writer = read_event_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(write_batch) \
         .option("checkpointLocation", checkpoint_dir)
     return run_query(writer, available_now)
 
 
-def _processed_query(out_dir: str) -> str:
-    """SQL for the processed events that the three parts in ``out_dir`` stand for."""
+def _processed_query(out_dir: str, parts: int) -> str:
+    """SQL for the processed events that what is stored in ``out_dir`` stands for.
+
+    Windows are dealt to ``parts`` tasks before they are told apart, so that no task holds a large share."""
     columns = ", ".join(PROCESSED_COLUMNS[:-1])
     return f"""
         SELECT {columns}, valid_completion FROM parquet.`{out_dir}/rows`
         UNION ALL
         SELECT {columns}, covered IS NOT NULL FROM parquet.`{out_dir}/completions`
-        LEFT JOIN (SELECT DISTINCT customer_id, offer_id, day, true AS covered FROM parquet.`{out_dir}/windows`)
+        LEFT JOIN (SELECT DISTINCT *, true AS covered FROM (
+            SELECT /*+ REPARTITION({parts}, customer_id, offer_id, day) */ customer_id, offer_id, day FROM parquet.`{out_dir}/windows`))
         USING (customer_id, offer_id, day)"""
 
 

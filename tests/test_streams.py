@@ -72,3 +72,13 @@ def test_processed_events_by_name_after_a_restart(spark, data_root, tmp_path):
         land(t.events, landing, parts)
         start_process_events(spark, landing, t.offers, out, progress, name="test_processed", files_per_batch=1).awaitTermination()
     assert rows(spark.table("test_processed")) == rows(event_log.processed(spark, data_dir))
+
+
+def test_live_windows_are_told_apart_in_parts(spark, data_root, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr("promoscope.operators.parts.PART_ROWS", 100)
+    t, (landing, out, progress) = Tables(spark, os.path.join(data_root, "sf0.001")), (str(tmp_path / n) for n in ("landing", "out", "progress"))
+    land(t.events, landing, range(5))
+    start_process_events(spark, landing, t.offers, out, progress, name="test_live_parts").awaitTermination()
+    spark.table("test_live_parts").explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert spark.table("test_live_parts").count() == t.events.count()
