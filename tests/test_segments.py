@@ -51,6 +51,13 @@ def test_silhouette_matches_brute_force(spark, block_rows):
     assert sorted(got) == ks
 
 
+def test_sweep_fits_decode_no_cached_table(spark, monkeypatch):
+    cached, fit = [], M.KMeans.fit
+    monkeypatch.setattr(M.KMeans, "fit", lambda self, rows: cached.append(rows.storageLevel.useMemory) or fit(self, rows))
+    M.sweep_models(_z_frame(spark, [(f"m{i}", float(i), 0.0, 0.0, 0.0) for i in range(12)]), [2, 3])
+    assert cached == [False, False]
+
+
 def test_silhouette_copies_no_member_to_every_block(spark, capsys):
     z = _z_frame(spark, [(f"m{i}", float(i), 0.0, 0.0, 0.0) for i in range(12)])
     labels = z.selectExpr("*", "int(age_z) % 2 AS label_2")
