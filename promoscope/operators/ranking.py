@@ -30,16 +30,21 @@ def member_traits(members: DataFrame, clean: DataFrame) -> DataFrame:
             ("age", age), ("older", F.greatest(age - 1, F.lit(0.0))), ("income", income), ("richer", F.greatest(income - 1, F.lit(0.0))))])
 
 
-def learn_chances(journeys: DataFrame, traits: DataFrame, offers: DataFrame) -> PipelineModel:
-    """Fit the chance that a journey ends in a completion, from all ``journeys``.
-
-    Journeys alike in all traits are counted first, so the model reads no more
-    rows than there are kinds of members and offers. It is a logistic regression
-    without a penalty and with a weight for each offer and gender: at its best
-    fit, the expected completions of each of them equal the actual ones."""
-    alike = journeys.groupBy("customer_id", "offer_id").agg(
+def alike_journeys(journeys: DataFrame, traits: DataFrame) -> DataFrame:
+    """How many journeys were completed (``done``) and not (``missed``), for each offer and kind of member.
+
+    Journeys of customers without ``traits`` are left out."""
+    return journeys.groupBy("customer_id", "offer_id").agg(
         F.count_if(F.col("completed_time").isNotNull()).alias("done"), F.count_if(F.col("completed_time").isNull()).alias("missed")) \
         .join(traits, "customer_id").groupBy("offer_id", "gender_known", *MEMBER_TRAITS).agg(F.sum("done").alias("done"), F.sum("missed").alias("missed"))
+
+
+def learn_chances(alike: DataFrame, offers: DataFrame) -> PipelineModel:
+    """Fit the chance that a journey ends in a completion, from all journeys as counted by ``alike_journeys``.
+
+    It is a logistic regression without a penalty and with a weight for each offer
+    and gender: at its best fit, the expected completions of each of them equal the
+    actual ones. ``alike`` is read several times."""
     rows = alike.join(offers, "offer_id").select(
         "*", F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("done").cast("double").alias("weight")),
                                F.struct(F.lit(0.0).alias("label"), F.col("missed").cast("double").alias("weight")))).alias("_r")) \
@@ -56,23 +61,43 @@ def learn_chances(journeys: DataFrame, traits: DataFrame, offers: DataFrame) ->
     ]).fit(rows)
 
 
+def log_odds(model: PipelineModel, genders: DataFrame, offers: DataFrame) -> DataFrame:
+    """The model's log-odds as sums: for each gender, the ``portfolio`` of offers with
+    their ``base`` and what one unit of each member trait adds.
+
+    The log-odds are linear in the member traits, so the model is asked about
+    members who have none of them, or one unit of one."""
+    members = F.array(*[F.struct(F.lit(n).alias("unit"), *[F.lit(float(n == m)).alias(m) for m in MEMBER_TRAITS]) for n in ("base", *MEMBER_TRAITS)])
+    asked = model.transform(genders.join(F.broadcast(offers)).select("*", F.inline(members))) \
+        .select("gender_known", "offer_id", "unit", vector_to_array("rawPrediction")[1].alias("odds"))
+    units = asked.groupBy("gender_known", "offer_id").agg(*[F.max(F.when(F.col("unit") == n, F.col("odds"))).alias(n) for n in ("base", *MEMBER_TRAITS)])
+    # without any completion the log-odds are infinite, and traits add nothing
+    adds = [F.when(F.col(n) == F.col("base"), 0.0).otherwise(F.col(n) - F.col("base")).alias(n) for n in MEMBER_TRAITS]
+    return units.groupBy("gender_known").agg(F.collect_list(F.struct("offer_id", "base", *adds)).alias("portfolio"))
+
+
 def rank_offers(journeys: DataFrame, members: DataFrame, clean: DataFrame, offers: DataFrame) -> DataFrame:
     """Every member with every offer that has been sent to a member: the estimated
     chance that they complete it, and its rank among theirs.
 
     ``journeys`` of customers who are no ``members`` teach nothing. Equal chances
-    are ranked by offer_id."""
+    are ranked by offer_id. Journeys are followed once and their counts stored;
+    each member's offers are scored and sorted in the member's own row."""
+    ensure_checkpoint_dir(members.sparkSession)
     traits = member_traits(members, clean)
-    journeys = journeys.join(members.select("customer_id"), "customer_id", "left_semi")
-    sent = journeys.select("offer_id").distinct().join(offers, "offer_id")
+    alike = alike_journeys(journeys, traits).checkpoint()
+    sent = alike.select("offer_id").distinct().join(offers, "offer_id").select("offer_id", "offer_type", *OFFER_TRAITS)
     if sent.isEmpty():
         return members.limit(0).select("customer_id", F.lit("").alias("offer_id"), F.lit(0.0).alias("score"), F.lit(0).alias("rank"))
-    # the portfolio is one value, which every member's row takes along
-    portfolio = sent.agg(F.collect_list(F.struct("offer_id", "offer_type", *OFFER_TRAITS)).alias("portfolio"))
-    pairs = traits.join(F.broadcast(portfolio)).select("*", F.inline("portfolio")).drop("portfolio")
-    scored = learn_chances(journeys, traits, offers).transform(pairs).select(
-        "customer_id", "offer_id", vector_to_array("probability")[1].alias("score"))
-    return scored.withColumn("rank", F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "offer_id")))
+    odds = log_odds(learn_chances(alike, offers), traits.select("gender_known").distinct(), sent)
+
+    def scored(offer: Column) -> Column:
+        total = sum((F.col(n) * offer[n] for n in MEMBER_TRAITS), offer["base"])
+        return F.struct((-1 / (1 + F.exp(-total))).alias("falling"), offer["offer_id"].alias("offer_id"))
+
+    return traits.join(F.broadcast(odds), "gender_known") \
+        .select("customer_id", F.posexplode(F.sort_array(F.transform("portfolio", scored))).alias("place", "offer")) \
+        .select("customer_id", "offer.offer_id", (-F.col("offer.falling")).alias("score"), (F.col("place") + 1).alias("rank"))
 
 
 def _steps(choices: Column) -> Column:

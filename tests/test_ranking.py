@@ -52,6 +52,15 @@ def test_members_differ_by_what_they_completed_before(spark):
     assert never.count() == 600 and never.agg(F.max("score")).first()[0] < 0.01
 
 
+def test_journeys_are_followed_once(spark):
+    read = spark.sparkContext.accumulator(0)
+    offers = spark.createDataFrame([("a", "bogo", 5, 5, 7)], "offer_id string, offer_type string, difficulty int, reward int, duration int")
+    members = spark.createDataFrame([(f"m{i}", "F", 30.0 + i, 50_000.0) for i in range(20)], "customer_id string, gender string, age double, income double")
+    rows = spark.sparkContext.parallelize([(f"m{i}", "a", 1 if i % 2 else None) for i in range(20)], 2).map(lambda r: (read.add(1), r)[1])
+    journeys = spark.createDataFrame(rows, "customer_id string, offer_id string, completed_time int")
+    assert len(K.rank_offers(journeys, members, members, offers).collect()) == 20 and read.value == 20
+
+
 def plain_plan(choices, budget, step=1):
     """The most completions that whole-number costs within the budget can buy, one offer a member."""
     best = [0.0] * (budget + 1)
