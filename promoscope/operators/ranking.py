@@ -131,7 +131,8 @@ def plan_offers(ranked: DataFrame, offers: DataFrame, budget: float | None = Non
     priced = ranked.join(offers.select("offer_id", "reward"), "offer_id").withColumn("cost", F.col("score") * F.col("reward"))
     choices = priced.groupBy("customer_id").agg(F.collect_list(F.struct("offer_id", "score", "cost")).alias("choices"),
                                                 F.sum(F.when(F.col("rank") == 1, F.col("cost"))).alias("first_cost"))
-    steps = choices.select("customer_id", "first_cost", F.posexplode(_steps(F.col("choices"))).alias("step", "to")).select("customer_id", "first_cost", "step", "to.*")
+    steps = choices.select("customer_id", "first_cost", F.posexplode(_steps(F.col("choices"))).alias("step", "to")).select("customer_id", "first_cost", "step", "to.*") \
+        .checkpoint()  # sorting reads them twice
     order = [F.desc("gain"), "customer_id", "step"]
     before = F.coalesce(F.lag("cost").over(Window.partitionBy("customer_id").orderBy("step")), F.lit(0.0))
     # sorted over all members, in parts of which each is added up by itself

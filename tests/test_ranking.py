@@ -83,3 +83,12 @@ def test_plan_is_within_one_completion_of_the_best(spark):
         assert all(r["score"] == members[int(r["customer_id"][1:])][r["offer_id"]] and r["expected_cost"] == r["score"] * rewards[r["offer_id"]] for r in got)
         best = plain_plan([[(s, int(s * rewards[o])) for o, s in of.items()] for of in members], int(limit))
         assert sum(r["score"] for r in got) > best - 1
+
+
+def test_steps_are_stored_before_they_are_sorted(spark, monkeypatch, capsys):
+    ranked = spark.createDataFrame([(f"m{i}", "a", i / 50, 1) for i in range(1, 51)], "customer_id string, offer_id string, score double, rank int")
+    deal = type(ranked).repartitionByRange
+    monkeypatch.setattr(type(ranked), "repartitionByRange", lambda self, *by: self.explain() or deal(self, *by))
+    assert K.plan_offers(ranked, spark.createDataFrame([("a", 2)], "offer_id string, reward int"), 1000).count() == 50
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "Generate" not in plan
